@@ -1,0 +1,24 @@
+"""Set operations on tables of the same shape."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def stack_tables(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Appends tables by column name, keeping duplicates; missing columns are NULL."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
+
+
+def with_header_row(df: DataFrame) -> DataFrame:
+    """A row of column names on top of the rows rendered as text (``_order`` 0, then 1)."""
+    spark = df.sparkSession
+    names = df.columns
+    header = spark.createDataFrame([tuple(names) + (0,)], names + ["_order"])
+    body = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in names],
+                     F.lit(1).alias("_order"))
+    return header.unionByName(body)
