@@ -234,19 +234,30 @@ def top_sellers_by_state(items: DataFrame, sellers: DataFrame, n: int = 3) -> Da
                          F.col("rank_in_state").cast("int"))
 
 
-def monthly_running_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Payments per purchase month (unavailable, canceled and NULL statuses left out),
-    with the running total in month order."""
+def monthly_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payments per purchase month; orders with an unavailable, canceled or NULL
+    status are left out. Works on a stream of payments against static orders."""
     status = F.lower("order_status")
     kept = orders.filter(status.isNotNull() & ~status.isin("unavailable", "canceled"))
-    monthly = (kept.select("order_id", year_month("order_purchase_timestamp").alias("sale_month"))
-               .join(payments.select("order_id", "payment_value"), "order_id", "inner")
-               .groupBy("sale_month")
-               .agg(F.sum("payment_value").cast("decimal(20,2)").alias("monthly_revenue")))
+    return (payments.select("order_id", "payment_value")
+            .join(kept.select("order_id", year_month("order_purchase_timestamp").alias("sale_month")),
+                  "order_id", "inner")
+            .groupBy("sale_month")
+            .agg(F.sum("payment_value").cast("decimal(20,2)").alias("monthly_revenue")))
+
+
+def with_running_revenue(monthly: DataFrame) -> DataFrame:
+    """Adds the running total of monthly revenue in month order."""
     out = running_total(monthly, "sale_month", "monthly_revenue", "running_total_revenue")
     return out.withColumn("running_total_revenue", F.col("running_total_revenue").cast("decimal(30,2)"))
 
 
+def monthly_running_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payments per purchase month (unavailable, canceled and NULL statuses left out),
+    with the running total in month order."""
+    return with_running_revenue(monthly_payments(orders, payments))
+
+
 def rfm_segments(orders: DataFrame, payments: DataFrame, customers: DataFrame,
                  as_of: str = "2018-09-01", vip_spend: float = 500, vip_orders: int = 3,
                  active_days: int = 90, at_risk_days: int = 270) -> DataFrame:
