@@ -35,6 +35,12 @@ FLAG_COLUMNS = [
     ("order_reviews", "review_score"),
 ]
 
+# DuckDB SQL over the raw tables stating the value frequencies; used to check the Spark job.
+RAW_VALUE_FREQUENCIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+    f"COUNT(*) AS n FROM {t} GROUP BY {c}"
+    for t, c in FLAG_COLUMNS)
+
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Profiles of several tables, one row per (table, column)."""

@@ -37,6 +37,72 @@ log = logging.getLogger(__name__)
 # Words that mark a complaint review (matched as plain, case-blind substrings).
 COMPLAINT_WORDS = ("dirty", "filthy", "noise", "loud")
 
+# DuckDB SQL over the raw tables stating what the cleaning and calendar
+# results are; used to check the Spark jobs.
+CLEAN_GUEST_REVIEWS_SQL = r"""
+SELECT listing_id, id AS review_id,
+  CASE WHEN regexp_full_match(trim(date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN TRY_CAST(trim(date) AS DATE) END AS review_date,
+  reviewer_id,
+  NULLIF(trim(reviewer_name), '') AS reviewer_name,
+  substring(NULLIF(trim(comments), ''), 1, 1000) AS comments
+FROM guest_reviews
+"""
+
+REVIEWER_COHORT_SQL = f"""
+WITH r AS ({CLEAN_GUEST_REVIEWS_SQL})
+SELECT DISTINCT reviewer_id, reviewer_name FROM r
+WHERE review_date >= DATE '2024-01-01' AND review_date < DATE '2025-01-01'
+"""
+
+CALENDAR_FLAG_PRICE_COMBINATIONS_SQL = """
+SELECT available, price, adjusted_price, COUNT(*) AS n
+FROM listing_calendar WHERE available = 't' GROUP BY ALL
+"""
+
+LISTING_FALLBACK_PRICE_SQL = r"""
+WITH lst AS (
+  SELECT TRY_CAST(id AS BIGINT) AS listing_id,
+    CASE WHEN regexp_full_match(trim(last_scraped), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(trim(last_scraped) AS DATE) END AS scraped_date,
+    CASE WHEN regexp_full_match(trim(replace(replace(price, '$', ''), ',', '')),
+                                '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(trim(replace(replace(price, '$', ''), ',', '')) AS DECIMAL(10,2)) END AS price
+  FROM listings WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL
+), latest AS (SELECT listing_id, max(scraped_date) AS d FROM lst GROUP BY listing_id)
+SELECT l.listing_id, max(l.price) AS price
+FROM lst l JOIN latest t ON l.listing_id = t.listing_id
+ AND (l.scraped_date = t.d OR (t.d IS NULL AND l.scraped_date IS NULL))
+GROUP BY l.listing_id
+"""
+
+def _calendar_sql(fallback: str) -> str:
+    return f"""
+WITH fb AS ({LISTING_FALLBACK_PRICE_SQL})
+SELECT c.listing_id,
+  CASE WHEN regexp_full_match(trim(c.date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+       THEN TRY_CAST(trim(c.date) AS DATE) END AS date,
+  CASE WHEN c.available IN ('t', 'T') THEN 'Available' ELSE 'Booked' END AS available,
+  COALESCE(CASE WHEN regexp_full_match(trim(replace(replace(c.price, '$', ''), ',', '')),
+                                       '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                THEN TRY_CAST(trim(replace(replace(c.price, '$', ''), ',', '')) AS DECIMAL(10,2)) END,
+           {fallback}) AS price,
+  CAST(c.minimum_nights AS BIGINT) AS minimum_nights,
+  CAST(c.maximum_nights AS BIGINT) AS maximum_nights
+FROM listing_calendar c LEFT JOIN fb ON c.listing_id = fb.listing_id
+"""
+
+
+CLEAN_CALENDAR_SQL = _calendar_sql("fb.price")
+BACKFILL_AVAILABLE_NIGHTS_SQL = _calendar_sql("CASE WHEN c.available IN ('t', 'T') THEN fb.price END")
+
+BOOKED_REVENUE_BY_MONTH_SQL = f"""
+WITH cal AS ({CLEAN_CALENDAR_SQL})
+SELECT 'Booked' AS available, CAST(SUM(price) AS DECIMAL(20,2)) AS revenue,
+       strftime(date, '%B, %Y') AS month_of_year
+FROM cal WHERE available = 'Booked' GROUP BY month_of_year
+"""
+
 # --------------------------------------------------------------------------
 # Column specs: one entry per clean column, in output order.
 # kind: copy | text | flag | rate | response_time | date | unsigned | double | money | decimal(p,s)

@@ -26,6 +26,93 @@ from tessera.sources.sinks import TableStore, replace_table
 # Consecutive lines of one export file handled together when pairing products.
 BLOCK_LINES = 256
 
+# DuckDB SQL over the raw ``shop_lines`` table stating the clean lines; the
+# result queries below build on it. Used to check the Spark jobs.
+CLEAN_SHOP_LINES_SQL = r"""
+WITH kept AS (
+  SELECT *, trim(order_date) AS d FROM shop_lines
+  WHERE NOT (order_id IS NULL AND product IS NULL AND quantity_ordered IS NULL
+             AND price_each IS NULL AND order_date IS NULL AND purchase_address IS NULL)
+    AND (order_date IS NULL OR order_date <> 'Order Date')
+), typed AS (
+  SELECT order_id, product,
+    CASE WHEN regexp_full_match(trim(quantity_ordered), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim(quantity_ordered) AS BIGINT) END AS quantity_ordered,
+    CASE WHEN regexp_full_match(trim(price_each), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(trim(price_each) AS DECIMAL(10,2)) END AS price_each,
+    CASE WHEN regexp_full_match(d, '([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})')
+         THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00',
+              CASE WHEN CAST(regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+) ([0-9]+):([0-9]+)$', 3) AS INT) >= 69
+                   THEN 1900 ELSE 2000 END
+                + CAST(regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+) ([0-9]+):([0-9]+)$', 3) AS INT),
+              CAST(regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+) ([0-9]+):([0-9]+)$', 1) AS INT),
+              CAST(regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+) ([0-9]+):([0-9]+)$', 2) AS INT),
+              CAST(regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+) ([0-9]+):([0-9]+)$', 4) AS INT),
+              CAST(regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+) ([0-9]+):([0-9]+)$', 5) AS INT))
+              AS TIMESTAMP) END AS order_date,
+    purchase_address, string_split(purchase_address, ',') AS parts, src_file, src_row
+  FROM kept
+)
+SELECT order_id, product, quantity_ordered, price_each, order_date, purchase_address,
+  CAST(quantity_ordered * price_each AS DECIMAL(20,2)) AS sales,
+  CAST(month(order_date) AS INT) AS month, CAST(hour(order_date) AS INT) AS hour,
+  CASE WHEN len(parts) >= 3
+       THEN trim(parts[2]) || ' (' || string_split(trim(parts[3]), ' ')[1] || ')' END AS city,
+  src_file, src_row
+FROM typed
+"""
+
+SALES_BY_MONTH_SQL = f"""
+WITH clean AS ({CLEAN_SHOP_LINES_SQL})
+SELECT month, CAST(COALESCE(SUM(quantity_ordered), 0) AS BIGINT) AS quantity_ordered,
+       CAST(COALESCE(SUM(sales), 0) AS DECIMAL(30,2)) AS sales
+FROM clean WHERE month IS NOT NULL GROUP BY month
+"""
+
+SALES_BY_CITY_SQL = f"""
+WITH clean AS ({CLEAN_SHOP_LINES_SQL})
+SELECT city, CAST(COALESCE(SUM(quantity_ordered), 0) AS BIGINT) AS quantity_ordered,
+       CAST(COALESCE(SUM(sales), 0) AS DECIMAL(30,2)) AS sales
+FROM clean WHERE city IS NOT NULL GROUP BY city
+"""
+
+ORDERS_BY_HOUR_SQL = f"""
+WITH clean AS ({CLEAN_SHOP_LINES_SQL})
+SELECT hour, COUNT(quantity_ordered) AS order_lines
+FROM clean WHERE hour IS NOT NULL GROUP BY hour
+"""
+
+ORDER_BASKETS_SQL = f"""
+WITH clean AS ({CLEAN_SHOP_LINES_SQL})
+SELECT order_id, COUNT(*) AS lines, string_agg(product, ',' ORDER BY src_file, src_row) AS basket
+FROM clean WHERE order_id IS NOT NULL GROUP BY order_id HAVING COUNT(*) >= 2
+"""
+
+PAIR_COUNTS_UNORDERED_SQL = f"""
+WITH clean AS ({CLEAN_SHOP_LINES_SQL}),
+lines AS (
+  SELECT order_id, product,
+         row_number() OVER (PARTITION BY order_id ORDER BY src_file, src_row) AS pos
+  FROM clean WHERE order_id IS NOT NULL
+)
+SELECT CASE WHEN a.product IS NULL OR (b.product IS NOT NULL AND a.product <= b.product)
+            THEN a.product ELSE b.product END AS product_a,
+       CASE WHEN a.product IS NULL OR (b.product IS NOT NULL AND a.product <= b.product)
+            THEN b.product ELSE a.product END AS product_b,
+       COUNT(*) AS n
+FROM lines a JOIN lines b ON a.order_id = b.order_id AND a.pos < b.pos
+GROUP BY 1, 2
+"""
+
+SHOP_DUPLICATE_LINES_SQL = """
+SELECT order_id, product, quantity_ordered, price_each, order_date, purchase_address, COUNT(*) AS n
+FROM shop_lines
+WHERE NOT (order_id IS NULL AND product IS NULL AND quantity_ordered IS NULL
+           AND price_each IS NULL AND order_date IS NULL AND purchase_address IS NULL)
+  AND (order_date IS NULL OR order_date <> 'Order Date')
+GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
 
 def drop_junk_lines(raw: DataFrame) -> DataFrame:
     """Drops all-NULL lines and repeated header lines (a NULL date is kept)."""
