@@ -197,9 +197,10 @@ def ordered_pair_counts(sales: DataFrame) -> DataFrame:
     grid = (blocks.join(multi, "order_id", "left_semi")
             .join(counts_m.select("order_id", F.col("product").alias("product_a")).distinct(),
                   "order_id", "inner"))
-    grid = grid.join(counts_m.select(*key, F.col("product").alias("product_a"),
-                                     F.col("cnt").alias("cnt_a")),
-                     [*key, "product_a"], "left")
+    own = counts_m.select(*[F.col(k).alias(f"_{k}") for k in key],
+                          F.col("product").alias("_pa"), F.col("cnt").alias("cnt_a"))
+    same = [F.col(k) == F.col(f"_{k}") for k in key] + [F.col("product_a").eqNullSafe(F.col("_pa"))]
+    grid = grid.join(own, same, "left").drop(*[f"_{k}" for k in key], "_pa")
     earlier = (Window.partitionBy("order_id", "product_a").orderBy("src_file", "blk")
                .rowsBetween(Window.unboundedPreceding, -1))
     prefix = (grid.withColumn("before", F.sum(F.coalesce("cnt_a", F.lit(0))).over(earlier))
