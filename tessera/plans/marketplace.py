@@ -29,7 +29,7 @@ from tessera.operators.quality import (
 from tessera.operators.windows import running_total, top_ranks_per_group
 from tessera.session import prepare
 from tessera.sources.readers import read_raw
-from tessera.sources.sinks import TableStore, replace_table
+from tessera.sources.sinks import TableStore, materialize, replace_table
 
 # Foreign keys of the star schema.
 RELATIONS = [
@@ -450,11 +450,12 @@ def decompose_metric(star: dict[str, DataFrame], levels: int = 3,
     """Decomposition tree of item sales: at each level the dimension whose top
     value carries the most sales splits the current set.
 
-    Each level is one grouping-sets aggregate over the remaining dimensions;
-    only the winning (dimension, value, metric) row reaches the driver.
+    The joined item rows are computed once and kept in the shared folder;
+    each level is one grouping-sets aggregate over the remaining dimensions,
+    and only the winning (dimension, value, metric) row reaches the driver.
     """
     spark = star["fact_order_items"].sparkSession
-    rows = _items_with_context(star).select(*dims, "price")
+    rows = materialize(_items_with_context(star).select(*dims, "price"))
     total = rows.agg(F.sum("price").cast("decimal(20,2)").alias("m")).first()["m"]
     prev, current, used, out = total, rows, [], []
     for level in range(1, levels + 1):
@@ -622,8 +623,12 @@ def run_prune_star_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def run_audit_star_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Audits the pruned star; the pruned facts are computed once and kept, so the
+    thirteen checks read them instead of each repeating the pruning joins."""
     prepare(spark)
-    return audit_star_keys(spark, pruned_star(spark, raw_dir))
+    star = pruned_star(spark, raw_dir)
+    star = {n: materialize(df) if n in FACTS else df for n, df in star.items()}
+    return audit_star_keys(spark, star)
 
 
 def run_marketplace_star_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:

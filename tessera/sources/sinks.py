@@ -34,9 +34,8 @@ class TableStore:
         self.spark = spark
         self.root = f"{(root or storage_root(spark)).rstrip('/')}/{namespace}"
 
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/_commits"
+    def _log(self, name: str) -> str:
+        return f"{self.root}/{name}/_commits"
 
     def new_version(self) -> str:
         """A version name that sorts after every earlier one."""
@@ -57,12 +56,12 @@ class TableStore:
     def commit(self, name: str, version: str, path: str) -> None:
         """Records a fully written version; only committed versions are read."""
         (self.spark.createDataFrame([(name, version, path)], _COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self._log))
+         .coalesce(1).write.mode("append").parquet(self._log(name)))
 
     def latest_path(self, name: str) -> str | None:
         """Path of the newest committed version of ``name``, or None."""
         try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log)
+            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log(name))
         except Exception:  # no commit yet: the log folder does not exist
             return None
         row = (log.filter(F.col("table_name") == name)
@@ -115,13 +114,21 @@ def snapshot(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
         return spark.table(name)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{storage_root(spark)}/rdd")
-    kept = df.checkpoint(eager=True)
+    kept = materialize(df)
     kept.createOrReplaceTempView(name)
     return kept
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and keeps it as a reliable checkpoint in the shared
+    folder, cutting its lineage: later uses read the stored rows instead of
+    recomputing them, and a lost executor does not lose them."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{storage_root(spark)}/rdd")
+    return df.checkpoint(eager=True)
+
+
 def as_text_extract(df: DataFrame) -> DataFrame:
     """Renders every column as text for a tab-separated extract.
 
