@@ -60,6 +60,154 @@ FACTS = PRUNE_ORDER
 DELIVERED = "delivered"
 
 
+# DuckDB SQL over the raw tables stating the star tables, the pruning and
+# some results built on them; used to check the Spark jobs.
+def _ts_sql(c: str) -> str:
+    v = f"trim(replace({c}, '\"', ''))"
+    return (f"CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN TRY_CAST({v} AS TIMESTAMP) END AS {c}")
+
+
+def _unsigned_sql(c: str, unquote: bool = True) -> str:
+    v = f"trim(replace({c}, '\"', ''))" if unquote else f"trim({c})"
+    return f"CASE WHEN regexp_full_match({v}, '[0-9]+') THEN TRY_CAST({v} AS BIGINT) END AS {c}"
+
+
+def _money_sql(c: str) -> str:
+    v = f"trim(replace({c}, '\"', ''))"
+    return (f"CASE WHEN regexp_full_match({v}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN TRY_CAST({v} AS DECIMAL(10,2)) END AS {c}")
+
+
+def _zip_sql(c: str) -> str:
+    return f"substring(NULLIF(trim(replace({c}, '\"', '')), ''), 1, 5) AS {c}"
+
+
+DIM_PRODUCTS_SQL = f"""
+SELECT substring(p.product_id, 1, 32) AS product_id,
+  COALESCE(t.product_category_name_english, NULLIF(trim(p.product_category_name), '')) AS product_category_name,
+  {_unsigned_sql('product_name_lenght')}, {_unsigned_sql('product_description_lenght')},
+  {_unsigned_sql('product_photos_qty')}, {_unsigned_sql('product_weight_g')},
+  {_unsigned_sql('product_length_cm')}, {_unsigned_sql('product_height_cm')},
+  {_unsigned_sql('product_width_cm')}
+FROM products p LEFT JOIN category_names t ON p.product_category_name = t.product_category_name
+"""
+
+DIM_CUSTOMERS_SQL = f"""
+SELECT substring(customer_id, 1, 32) AS customer_id, substring(customer_unique_id, 1, 32) AS customer_unique_id,
+  {_zip_sql('customer_zip_code_prefix')}, NULLIF(trim(customer_city), '') AS customer_city,
+  substring(customer_state, 1, 2) AS customer_state
+FROM buyers
+"""
+
+DIM_SELLERS_SQL = f"""
+SELECT substring(seller_id, 1, 32) AS seller_id, {_zip_sql('seller_zip_code_prefix')},
+  trim(seller_city) AS seller_city, substring(seller_state, 1, 2) AS seller_state
+FROM sellers
+"""
+
+FACT_ORDERS_SQL = f"""
+SELECT substring(order_id, 1, 32) AS order_id, substring(customer_id, 1, 32) AS customer_id,
+  trim(order_status) AS order_status, {_ts_sql('order_purchase_timestamp')}, {_ts_sql('order_approved_at')},
+  {_ts_sql('order_delivered_carrier_date')}, {_ts_sql('order_delivered_customer_date')},
+  {_ts_sql('order_estimated_delivery_date')}
+FROM market_orders
+"""
+
+FACT_ORDER_ITEMS_SQL = f"""
+SELECT substring(order_id, 1, 32) AS order_id, {_unsigned_sql('order_item_id')},
+  substring(product_id, 1, 32) AS product_id, substring(seller_id, 1, 32) AS seller_id,
+  {_ts_sql('shipping_limit_date')}, {_money_sql('price')}, {_money_sql('freight_value')}
+FROM order_lines
+"""
+
+FACT_ORDER_PAYMENTS_SQL = f"""
+SELECT substring(order_id, 1, 32) AS order_id, {_unsigned_sql('payment_sequential')},
+  trim(payment_type) AS payment_type, {_unsigned_sql('payment_installments')}, {_money_sql('payment_value')}
+FROM order_payments
+"""
+
+FACT_ORDER_REVIEWS_SQL = f"""
+SELECT substring(review_id, 1, 32) AS review_id, substring(order_id, 1, 32) AS order_id,
+  {_unsigned_sql('review_score', unquote=False)},
+  NULLIF(replace(trim(review_comment_title), '"', ''), '') AS review_comment_title,
+  NULLIF(replace(trim(review_comment_message), '"', ''), '') AS review_comment_message,
+  {_ts_sql('review_creation_date')}, {_ts_sql('review_answer_timestamp')}
+FROM order_reviews
+"""
+
+PRUNED_STAR_SQL = f"""
+dim_customers AS ({DIM_CUSTOMERS_SQL}), dim_sellers AS ({DIM_SELLERS_SQL}),
+dim_products AS ({DIM_PRODUCTS_SQL}),
+o_all AS ({FACT_ORDERS_SQL}), i_all AS ({FACT_ORDER_ITEMS_SQL}),
+p_all AS ({FACT_ORDER_PAYMENTS_SQL}), r_all AS ({FACT_ORDER_REVIEWS_SQL}),
+fact_orders AS (SELECT * FROM o_all WHERE customer_id IS NULL
+                OR customer_id IN (SELECT customer_id FROM dim_customers WHERE customer_id IS NOT NULL)),
+fact_order_items AS (SELECT * FROM i_all
+  WHERE (order_id IS NULL OR order_id IN (SELECT order_id FROM fact_orders WHERE order_id IS NOT NULL))
+    AND (product_id IS NULL OR product_id IN (SELECT product_id FROM dim_products WHERE product_id IS NOT NULL))
+    AND (seller_id IS NULL OR seller_id IN (SELECT seller_id FROM dim_sellers WHERE seller_id IS NOT NULL))),
+fact_order_payments AS (SELECT * FROM p_all WHERE order_id IS NULL
+                        OR order_id IN (SELECT order_id FROM fact_orders WHERE order_id IS NOT NULL)),
+fact_order_reviews AS (SELECT * FROM r_all WHERE order_id IS NULL
+                       OR order_id IN (SELECT order_id FROM fact_orders WHERE order_id IS NOT NULL))
+"""
+
+PRUNE_STAR_ORPHANS_SQL = f"""
+WITH {PRUNED_STAR_SQL}
+SELECT 'fact_orders' AS table_name, (SELECT COUNT(*) FROM o_all) AS rows_before,
+       (SELECT COUNT(*) FROM fact_orders) AS rows_after
+UNION ALL SELECT 'fact_order_items', (SELECT COUNT(*) FROM i_all), (SELECT COUNT(*) FROM fact_order_items)
+UNION ALL SELECT 'fact_order_payments', (SELECT COUNT(*) FROM p_all), (SELECT COUNT(*) FROM fact_order_payments)
+UNION ALL SELECT 'fact_order_reviews', (SELECT COUNT(*) FROM r_all), (SELECT COUNT(*) FROM fact_order_reviews)
+"""
+
+TOP_SELLERS_BY_STATE_SQL = f"""
+WITH {PRUNED_STAR_SQL},
+per_seller AS (
+  SELECT s.seller_state, i.seller_id, CAST(SUM(i.price) AS DECIMAL(20,2)) AS total_revenue
+  FROM fact_order_items i JOIN dim_sellers s ON i.seller_id = s.seller_id
+  GROUP BY s.seller_state, i.seller_id
+), ranked AS (
+  SELECT *, CAST(dense_rank() OVER (PARTITION BY seller_state ORDER BY total_revenue DESC NULLS LAST) AS INT)
+         AS rank_in_state FROM per_seller
+)
+SELECT seller_state, seller_id, total_revenue, rank_in_state FROM ranked WHERE rank_in_state <= 3
+"""
+
+PAYMENT_MIX_SQL = f"""
+WITH {PRUNED_STAR_SQL},
+per AS (SELECT payment_type, COUNT(*) AS payments, CAST(SUM(payment_value) AS DECIMAL(20,2)) AS value
+        FROM fact_order_payments GROUP BY payment_type)
+SELECT payment_type, payments, value,
+       CAST(payments / SUM(payments) OVER () AS DOUBLE) AS count_share,
+       CAST(value / SUM(value) OVER () AS DOUBLE) AS value_share
+FROM per
+"""
+
+SATISFACTION_SQL = f"""
+WITH {PRUNED_STAR_SQL}
+SELECT COUNT(*) AS reviews, CAST(AVG(review_score) AS DOUBLE) AS avg_score,
+       AVG(CASE WHEN review_score >= 4 THEN 1.0 ELSE 0.0 END) AS top_share
+FROM fact_order_reviews WHERE review_score IS NOT NULL
+"""
+
+MONTHLY_RUNNING_REVENUE_SQL = f"""
+WITH {PRUNED_STAR_SQL},
+monthly AS (
+  SELECT strftime(o.order_purchase_timestamp, '%Y-%m') AS sale_month,
+         CAST(SUM(p.payment_value) AS DECIMAL(20,2)) AS monthly_revenue
+  FROM fact_order_payments p JOIN fact_orders o ON p.order_id = o.order_id
+  WHERE lower(o.order_status) IS NOT NULL AND lower(o.order_status) NOT IN ('unavailable', 'canceled')
+  GROUP BY sale_month
+)
+SELECT sale_month, monthly_revenue,
+       CAST(SUM(monthly_revenue) OVER (ORDER BY sale_month NULLS FIRST
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(30,2)) AS running_total_revenue
+FROM monthly
+"""
+
+
 def _id(c: str) -> Column:
     return fixed_width(c, 32).alias(c)
 
@@ -601,16 +749,17 @@ def _store_star(spark: SparkSession, raw_dir: str) -> tuple[dict[str, DataFrame]
     """Writes the built tables, then the pruned facts read back from storage.
 
     Returns the stored unpruned tables, the stored pruned star (dimensions
-    plus pruned facts) and the before/after row counts of the facts. Each
-    table is a new committed version, so a restarted run publishes whole
-    tables only.
+    plus pruned facts) and the before/after row counts of the facts. The
+    pruned facts replace the unpruned ones as newer versions of the same
+    tables; each is a new committed version, so a restarted run publishes
+    whole tables only.
     """
     store = TableStore(spark)
     built = {n: replace_table(store, n, df) for n, df in build_star(spark, raw_dir).items()}
     pruned = prune(built)
     stored = dict(built)
     for n in FACTS:
-        stored[n] = replace_table(store, f"{n}_pruned", pruned[n])
+        stored[n] = replace_table(store, n, pruned[n])
     counts = [(n, built[n].count(), stored[n].count()) for n in FACTS]
     report = spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
     return built, stored, report

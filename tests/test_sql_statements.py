@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import profiling, rentals, retail
+from tessera.plans import marketplace, profiling, rentals, retail
 from tests.conftest import assert_same_rows, duck_over, table_folders
 
 CASES = [
@@ -28,9 +28,27 @@ CASES = [
      rentals.BOOKED_REVENUE_BY_MONTH_SQL),
     ("raw_value_frequencies", profiling.run_raw_value_frequencies,
      profiling.RAW_VALUE_FREQUENCIES_SQL),
+    ("build_product_dimension", lambda s, d: _star(s, d)["dim_products"], marketplace.DIM_PRODUCTS_SQL),
+    ("build_customer_dimension", lambda s, d: _star(s, d)["dim_customers"], marketplace.DIM_CUSTOMERS_SQL),
+    ("build_seller_dimension", lambda s, d: _star(s, d)["dim_sellers"], marketplace.DIM_SELLERS_SQL),
+    ("build_order_fact", lambda s, d: _star(s, d)["fact_orders"], marketplace.FACT_ORDERS_SQL),
+    ("build_order_line_fact", lambda s, d: _star(s, d)["fact_order_items"], marketplace.FACT_ORDER_ITEMS_SQL),
+    ("build_payment_fact", lambda s, d: _star(s, d)["fact_order_payments"],
+     marketplace.FACT_ORDER_PAYMENTS_SQL),
+    ("build_review_fact", lambda s, d: _star(s, d)["fact_order_reviews"], marketplace.FACT_ORDER_REVIEWS_SQL),
+    ("prune_star_orphans", marketplace.run_prune_star_orphans, marketplace.PRUNE_STAR_ORPHANS_SQL),
+    ("top_sellers_by_state", marketplace.run_top_sellers_by_state, marketplace.TOP_SELLERS_BY_STATE_SQL),
+    ("payment_mix", marketplace.run_payment_mix, marketplace.PAYMENT_MIX_SQL),
+    ("satisfaction", marketplace.run_satisfaction, marketplace.SATISFACTION_SQL),
+    ("monthly_running_revenue", marketplace.run_monthly_running_revenue,
+     marketplace.MONTHLY_RUNNING_REVENUE_SQL),
 ]
 
 
+def _star(spark, folder):
+    return marketplace.build_star(spark, folder)
+
+
 def _raw(spark, folder, table):
     from tessera.sources.readers import read_raw
     return read_raw(spark, folder, table)
