@@ -28,10 +28,14 @@ RECOMMENDED_CONF = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Applies the settings that results depend on (UTC session time zone)."""
+    """Applies the settings that results depend on (UTC session time zone), and
+    the recommended runtime settings where the session leaves them unset."""
     for k, v in REQUIRED_CONF.items():
         if spark.conf.get(k, None) != v:
             spark.conf.set(k, v)
+    for k, v in RECOMMENDED_CONF.items():
+        if spark.conf.get(k, None) is None:
+            spark.conf.set(k, v)
     return spark
 
 
