@@ -44,6 +44,30 @@ def checked_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_RO
     return F.broadcast(lookup) if n <= max_rows else lookup
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str,
+                max_broadcast_rows: int = MAX_BROADCAST_LOOKUP_ROWS,
+                hot_share: float = 0.01) -> DataFrame:
+    """Left join of ``rows`` to a lookup holding at most one row per ``key``.
+
+    A lookup proven small by its row count is broadcast. Otherwise the keys
+    that each hold more than ``hot_share`` of all rows are found with one
+    map-side combined count; there are at most ``1 / hot_share`` of them, so
+    their lookup rows are broadcast to the hot rows, and only the other rows
+    take the shuffled join. No task then receives a hot key's rows whole,
+    whatever adaptive execution decides. Row count and multiplicity are kept.
+    """
+    if lookup.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(lookup), on=key, how="left")
+    total = rows.count()
+    hot = (rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+           .filter(F.col("_n") > F.lit(total * hot_share)).select(key))
+    hot = F.broadcast(hot)
+    hot_lookup = F.broadcast(lookup.join(hot, on=key, how="left_semi"))
+    hot_rows = rows.join(hot, on=key, how="left_semi").join(hot_lookup, on=key, how="left")
+    cold_rows = rows.join(hot, on=key, how="left_anti").join(lookup, on=key, how="left")
+    return hot_rows.unionByName(cold_rows)
+
+
 def translate_values(df: DataFrame, lookup: DataFrame, column: str, lookup_key: str,
                      lookup_value: str, fallback: Column) -> DataFrame:
     """Replaces ``column`` by its translation, else by ``fallback``.

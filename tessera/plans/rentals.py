@@ -26,6 +26,7 @@ from tessera.functions.numbers import (
 )
 from tessera.functions.text import blank_to_null, contains_any, label_flag, null_if_blank_keep, truncate_text
 from tessera.operators.filters import filter_year, numeric_id
+from tessera.operators.joins import lookup_join
 from tessera.operators.ordering import competition_rank, top_k
 from tessera.operators.windows import top_n_per_group
 from tessera.session import prepare
@@ -249,7 +250,9 @@ def clean_calendar(raw: DataFrame, listings_clean: DataFrame,
     One output row per raw row. ``available`` is 'Available' for a raw 't' or
     'T' and 'Booked' otherwise (NULL included). A blank or unparsable night
     price takes the listing's fallback price (see :func:`latest_listing_rows`);
-    with ``fill_only_available`` only available nights are filled.
+    with ``fill_only_available`` only available nights are filled. A listing
+    holding a large share of all nights is joined to its fallback price by
+    broadcast, apart from the shuffled join of the other nights.
     """
     fallback = latest_listing_rows(listings_clean).withColumnRenamed("price", "_fallback")
     nights = raw.select(
@@ -261,7 +264,10 @@ def clean_calendar(raw: DataFrame, listings_clean: DataFrame,
         F.col("minimum_nights").cast("bigint").alias("minimum_nights"),
         F.col("maximum_nights").cast("bigint").alias("maximum_nights"),
     )
-    joined = nights.join(fallback, on="listing_id", how="left")
+    if raw.isStreaming:
+        joined = nights.join(fallback, on="listing_id", how="left")
+    else:
+        joined = lookup_join(nights, fallback, "listing_id")
     fill = F.col("_fallback")
     if fill_only_available:
         fill = F.when(F.col("available") == "Available", fill)
