@@ -192,6 +192,68 @@ SELECT COUNT(*) AS reviews, CAST(AVG(review_score) AS DOUBLE) AS avg_score,
 FROM fact_order_reviews WHERE review_score IS NOT NULL
 """
 
+RFM_SEGMENTS_SQL = f"""
+WITH {PRUNED_STAR_SQL},
+rows AS (
+  SELECT c.customer_unique_id, o.order_id, o.order_purchase_timestamp, p.payment_value
+  FROM fact_orders o JOIN fact_order_payments p ON o.order_id = p.order_id
+  JOIN dim_customers c ON o.customer_id = c.customer_id
+  WHERE lower(o.order_status) = 'delivered'
+), per AS (
+  SELECT customer_unique_id,
+         CAST(DATE '2018-09-01' - max(CAST(order_purchase_timestamp AS DATE)) AS INT) AS recency_days,
+         COUNT(DISTINCT order_id) AS frequency,
+         CAST(SUM(payment_value) AS DECIMAL(20,2)) AS monetary
+  FROM rows GROUP BY customer_unique_id
+)
+SELECT *, CASE WHEN monetary > 500 OR frequency >= 3 THEN 'VIP'
+               WHEN recency_days <= 90 THEN 'Loyal/Active'
+               WHEN recency_days BETWEEN 91 AND 270 THEN 'At Risk'
+               ELSE 'Churned' END AS customer_segment
+FROM per
+"""
+
+LATE_ROUTES_SQL = f"""
+WITH {PRUNED_STAR_SQL},
+rows AS (
+  SELECT s.seller_state || ' -> ' || c.customer_state AS route,
+         CAST(o.order_delivered_customer_date AS DATE) - CAST(o.order_estimated_delivery_date AS DATE) AS gap
+  FROM fact_orders o JOIN fact_order_items i ON o.order_id = i.order_id
+  JOIN dim_sellers s ON i.seller_id = s.seller_id
+  JOIN dim_customers c ON o.customer_id = c.customer_id
+  WHERE lower(o.order_status) = 'delivered'
+), per AS (
+  SELECT route, COUNT(*) AS total_orders,
+         COUNT(*) FILTER (WHERE gap > 0) AS late, SUM(gap) FILTER (WHERE gap > 0) AS gap_sum
+  FROM rows GROUP BY route HAVING COUNT(*) > 10
+)
+SELECT route, total_orders,
+       CAST(round(CAST(late AS DECIMAL(38,10)) * 100 / total_orders, 2) AS DOUBLE) AS delay_rate_pct,
+       CASE WHEN late > 0 THEN CAST(round(CAST(gap_sum AS DECIMAL(38,10)) / late, 1) AS DOUBLE) END
+         AS avg_delay_days
+FROM per ORDER BY delay_rate_pct DESC, route ASC LIMIT 10
+"""
+
+SALES_KPIS_SQL = f"""
+WITH {PRUNED_STAR_SQL},
+rows AS (
+  SELECT i.order_id, i.price, c.customer_state, p.product_category_name
+  FROM fact_order_items i LEFT JOIN fact_orders o ON i.order_id = o.order_id
+  LEFT JOIN dim_customers c ON o.customer_id = c.customer_id
+  LEFT JOIN dim_products p ON i.product_id = p.product_id
+), per AS (
+  SELECT 'all' AS level, 'all' AS value, CAST(SUM(price) AS DECIMAL(20,2)) AS gmv,
+         COUNT(DISTINCT order_id) AS orders FROM rows
+  UNION ALL
+  SELECT 'state', customer_state, CAST(SUM(price) AS DECIMAL(20,2)), COUNT(DISTINCT order_id)
+  FROM rows GROUP BY customer_state
+  UNION ALL
+  SELECT 'category', product_category_name, CAST(SUM(price) AS DECIMAL(20,2)), COUNT(DISTINCT order_id)
+  FROM rows GROUP BY product_category_name
+)
+SELECT level, value, gmv, orders, CAST(gmv AS DOUBLE) / orders AS aov FROM per
+"""
+
 MONTHLY_RUNNING_REVENUE_SQL = f"""
 WITH {PRUNED_STAR_SQL},
 monthly AS (

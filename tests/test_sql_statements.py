@@ -42,6 +42,9 @@ CASES = [
     ("satisfaction", marketplace.run_satisfaction, marketplace.SATISFACTION_SQL),
     ("monthly_running_revenue", marketplace.run_monthly_running_revenue,
      marketplace.MONTHLY_RUNNING_REVENUE_SQL),
+    ("rfm_segments", marketplace.run_rfm_segments, marketplace.RFM_SEGMENTS_SQL),
+    ("late_routes", marketplace.run_late_routes, marketplace.LATE_ROUTES_SQL),
+    ("sales_kpis", marketplace.run_sales_kpis, marketplace.SALES_KPIS_SQL),
 ]
 
 
