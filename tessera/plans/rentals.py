@@ -97,6 +97,118 @@ FROM listing_calendar c LEFT JOIN fb ON c.listing_id = fb.listing_id
 CLEAN_CALENDAR_SQL = _calendar_sql("fb.price")
 BACKFILL_AVAILABLE_NIGHTS_SQL = _calendar_sql("CASE WHEN c.available IN ('t', 'T') THEN fb.price END")
 
+_SQL_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+
+def _sql_text(raw: str, name: str) -> str:
+    return f"NULLIF(trim({raw}), '') AS {name}"
+
+
+def _sql_flag(raw: str) -> str:
+    return f"CASE lower({raw}) WHEN 't' THEN 'Yes' WHEN 'f' THEN 'No' END AS {raw}"
+
+
+def _sql_rate(raw: str) -> str:
+    v = f"trim(replace(trim({raw}), '%', ''))"
+    return (f"CASE WHEN trim({raw}) <> 'N/A' AND regexp_full_match({v}, '{_SQL_DECIMAL}') "
+            f"THEN CAST(TRY_CAST({v} AS DECIMAL(5,2)) / 100 AS DECIMAL(9,6)) END AS {raw}")
+
+
+def _sql_unsigned(raw: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({raw}), '[0-9]+') THEN TRY_CAST(trim({raw}) AS BIGINT) END AS {raw}"
+
+
+def _sql_date(raw: str, name: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({raw}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN TRY_CAST(trim({raw}) AS DATE) END AS {name}")
+
+
+def _sql_decimal(raw: str, p: int, s: int, strip: str = "") -> str:
+    v = f"trim({raw})"
+    for ch in strip:
+        v = f"trim(replace({v}, '{ch}', ''))"
+    return (f"CASE WHEN regexp_full_match({v}, '{_SQL_DECIMAL}') "
+            f"THEN TRY_CAST({v} AS DECIMAL({p},{s})) END AS {raw}")
+
+
+def _sql_double(raw: str) -> str:
+    v = f"trim({raw})"
+    return (f"CASE WHEN regexp_full_match({v}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({v} AS DOUBLE) END AS {raw}")
+
+
+CLEAN_LISTINGS_SQL = f"""
+SELECT TRY_CAST(id AS BIGINT) AS listing_id, name AS listing_name, listing_url, source,
+  {_sql_text('description', 'description')}, {_sql_date('last_scraped', 'scraped_date')},
+  {_sql_date('host_since', 'host_since')}, {_sql_unsigned('host_id')},
+  {_sql_text('host_name', 'host_name')}, {_sql_text('host_location', 'host_location')},
+  {_sql_text('host_about', 'host_about')}, {_sql_flag('host_is_superhost')},
+  {_sql_flag('host_has_profile_pic')}, {_sql_flag('host_identity_verified')},
+  {_sql_rate('host_response_rate')}, {_sql_rate('host_acceptance_rate')},
+  CASE WHEN trim(host_response_time) NOT IN ('', 'N/A') THEN host_response_time END AS host_response_time,
+  {_sql_unsigned('host_listings_count')}, {_sql_unsigned('host_total_listings_count')},
+  {_sql_text('neighbourhood_cleansed', 'neighbourhood')},
+  {_sql_double('latitude')}, {_sql_double('longitude')}, property_type, room_type,
+  {_sql_unsigned('accommodates')}, {_sql_text('bathrooms_text', 'bathrooms_text')},
+  {_sql_unsigned('bedrooms')}, {_sql_unsigned('beds')}, {_sql_decimal('price', 10, 2, strip='$,')},
+  {_sql_unsigned('minimum_nights')}, {_sql_unsigned('maximum_nights')}, {_sql_unsigned('number_of_reviews')},
+  {_sql_decimal('review_scores_rating', 4, 2)}, {_sql_decimal('review_scores_accuracy', 4, 2)},
+  {_sql_decimal('review_scores_cleanliness', 4, 2)}, {_sql_decimal('review_scores_checkin', 4, 2)},
+  {_sql_decimal('review_scores_communication', 4, 2)}, {_sql_decimal('review_scores_location', 4, 2)},
+  {_sql_decimal('review_scores_value', 4, 2)}, {_sql_decimal('reviews_per_month', 5, 2)}
+FROM listings WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL
+"""
+
+
+def _sql_exact_mean(value: str, scale: int, digits: int) -> str:
+    """Mean of a non-negative decimal with ``scale`` places, rounded half up to ``digits``."""
+    units = f"CAST(SUM(CAST({value} * {10 ** scale} AS HUGEINT)) AS HUGEINT)"
+    n = f"COUNT({value})"
+    scaled = f"(({units} * {10 ** (digits - scale)} * 2 + {n}) // (2 * {n}))"
+    return (f"CASE WHEN {n} > 0 THEN printf('%d.%0{digits}d', {scaled} // {10 ** digits}, "
+            f"{scaled} % {10 ** digits}) END")
+
+
+NEIGHBOURHOOD_PRICES_SQL = f"""
+WITH l AS ({CLEAN_LISTINGS_SQL})
+SELECT neighbourhood, COUNT(*) AS listing_count,
+       CAST({_sql_exact_mean('price', 2, 6)} AS DECIMAL(14,6)) AS avg_price,
+       MIN(price) AS min_price, MAX(price) AS max_price
+FROM l GROUP BY neighbourhood HAVING COUNT(*) > 50
+"""
+
+TOP_PRICE_AREAS_SQL = f"""
+WITH l AS ({CLEAN_LISTINGS_SQL}),
+a AS (SELECT neighbourhood, COUNT(*) AS priced_listings, AVG(price) AS avg_price
+      FROM l WHERE price IS NOT NULL AND neighbourhood IS NOT NULL GROUP BY neighbourhood)
+SELECT neighbourhood, priced_listings, CAST(avg_price AS DOUBLE) AS avg_price,
+       CAST(row_number() OVER (ORDER BY avg_price DESC, neighbourhood ASC) AS INT) AS price_rank
+FROM a ORDER BY avg_price DESC, neighbourhood ASC LIMIT 10
+"""
+
+PRICIEST_LISTINGS_SQL = f"""
+WITH l AS ({CLEAN_LISTINGS_SQL}),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY property_type
+                     ORDER BY price DESC NULLS LAST, listing_id ASC) AS INT) AS price_rank FROM l)
+SELECT listing_name, neighbourhood, property_type, price, price_rank, listing_url FROM r WHERE price_rank <= 3
+"""
+
+UNDERPERFORMING_SUPERHOSTS_SQL = f"""
+WITH l AS ({CLEAN_LISTINGS_SQL}),
+h AS (SELECT host_id, host_name, COUNT(*) AS num_of_listings,
+             CAST({_sql_exact_mean('review_scores_rating', 2, 6)} AS DECIMAL(8,6)) AS avg_rating,
+             CAST(SUM(number_of_reviews) AS BIGINT) AS sum_of_reviews
+      FROM l WHERE host_is_superhost = 'Yes' GROUP BY host_id, host_name)
+SELECT * FROM h WHERE avg_rating < 4.5
+"""
+
+LISTING_DUPLICATE_IDS_SQL = f"""
+WITH l AS ({CLEAN_LISTINGS_SQL}),
+per_row AS (SELECT *, COUNT(*) AS k FROM l GROUP BY ALL)
+SELECT listing_id, CAST(SUM(k) AS BIGINT) AS n, COUNT(*) AS distinct_rows
+FROM per_row GROUP BY listing_id HAVING SUM(k) >= 2
+"""
+
 BOOKED_REVENUE_BY_MONTH_SQL = f"""
 WITH cal AS ({CLEAN_CALENDAR_SQL})
 SELECT 'Booked' AS available, CAST(SUM(price) AS DECIMAL(20,2)) AS revenue,

@@ -42,6 +42,13 @@ CASES = [
     ("satisfaction", marketplace.run_satisfaction, marketplace.SATISFACTION_SQL),
     ("monthly_running_revenue", marketplace.run_monthly_running_revenue,
      marketplace.MONTHLY_RUNNING_REVENUE_SQL),
+    ("clean_listings", lambda s, d: rentals.clean_listings(_raw(s, d, "listings")),
+     rentals.CLEAN_LISTINGS_SQL),
+    ("top_price_areas", rentals.run_top_price_areas, rentals.TOP_PRICE_AREAS_SQL),
+    ("priciest_listings", rentals.run_priciest_listings, rentals.PRICIEST_LISTINGS_SQL),
+    ("underperforming_superhosts", rentals.run_underperforming_superhosts,
+     rentals.UNDERPERFORMING_SUPERHOSTS_SQL),
+    ("listing_duplicate_ids", rentals.run_listing_duplicate_ids, rentals.LISTING_DUPLICATE_IDS_SQL),
     ("rfm_segments", marketplace.run_rfm_segments, marketplace.RFM_SEGMENTS_SQL),
     ("late_routes", marketplace.run_late_routes, marketplace.LATE_ROUTES_SQL),
     ("sales_kpis", marketplace.run_sales_kpis, marketplace.SALES_KPIS_SQL),
@@ -61,3 +68,12 @@ def _raw(spark, folder, table):
 def test_job_equals_sql(spark, data_root, name, job, sql):
     for folder in table_folders(data_root):
         assert_same_rows(job(spark, folder), duck_over(folder), sql)
+
+
+def test_area_prices_equal_sql_where_areas_pass_the_threshold(spark, data_root):
+    # Areas exceed 50 listings only at the largest scale.
+    import os
+    folder = os.path.join(data_root, "sf0.1")
+    df = rentals.run_neighbourhood_prices(spark, folder)
+    assert df.count() > 0
+    assert_same_rows(df, duck_over(folder), rentals.NEIGHBOURHOOD_PRICES_SQL)
