@@ -216,6 +216,80 @@ SELECT 'Booked' AS available, CAST(SUM(price) AS DECIMAL(20,2)) AS revenue,
 FROM cal WHERE available = 'Booked' GROUP BY month_of_year
 """
 
+LISTING_PERFORMANCE_SQL = f"""
+WITH cal AS ({CLEAN_CALENDAR_SQL}), l AS ({CLEAN_LISTINGS_SQL}),
+per AS (
+  SELECT listing_id, COUNT(*) AS nights, COUNT(*) FILTER (WHERE available = 'Booked') AS booked_nights,
+         CAST(COALESCE(SUM(price) FILTER (WHERE available = 'Booked'), 0) AS DECIMAL(20,2)) AS revenue
+  FROM cal WHERE date IS NOT NULL GROUP BY listing_id
+), best AS (
+  SELECT * FROM (
+    SELECT listing_id, neighbourhood, property_type, bedrooms, minimum_nights, host_is_superhost,
+           price AS list_price,
+           row_number() OVER (PARTITION BY listing_id ORDER BY scraped_date DESC NULLS LAST,
+             price DESC NULLS LAST, neighbourhood DESC NULLS LAST, property_type DESC NULLS LAST,
+             bedrooms DESC NULLS LAST, minimum_nights DESC NULLS LAST,
+             host_is_superhost DESC NULLS LAST) AS rn
+    FROM l) WHERE rn = 1
+)
+SELECT p.listing_id, p.nights, p.booked_nights, p.revenue,
+       CAST(p.booked_nights AS DOUBLE) / p.nights AS occupancy,
+       b.neighbourhood, b.property_type, b.bedrooms, b.minimum_nights, b.host_is_superhost, b.list_price
+FROM per p LEFT JOIN best b ON p.listing_id = b.listing_id
+"""
+
+REVENUE_VS_UNSOLD_SQL = f"""
+WITH cal AS ({CLEAN_CALENDAR_SQL})
+SELECT strftime(date, '%Y-%m') AS month, COUNT(*) AS nights,
+       COUNT(*) FILTER (WHERE available = 'Booked') AS booked_nights,
+       CAST(COALESCE(SUM(price) FILTER (WHERE available = 'Booked'), 0) AS DECIMAL(20,2)) AS booked_value,
+       CAST(COALESCE(SUM(price) FILTER (WHERE available = 'Available'), 0) AS DECIMAL(20,2)) AS unsold_value,
+       CAST(COUNT(*) FILTER (WHERE available = 'Booked') AS DOUBLE) / COUNT(*) AS occupancy
+FROM cal WHERE date IS NOT NULL GROUP BY month
+"""
+
+TOP_REVENUE_AREAS_SQL = f"""
+WITH perf AS ({LISTING_PERFORMANCE_SQL}),
+a AS (SELECT neighbourhood, COUNT(*) AS listing_count, AVG(revenue) AS avg_revenue
+      FROM perf WHERE neighbourhood IS NOT NULL GROUP BY neighbourhood)
+SELECT neighbourhood, listing_count, CAST(avg_revenue AS DOUBLE) AS avg_revenue,
+       CAST(row_number() OVER (ORDER BY avg_revenue DESC, neighbourhood ASC) AS INT) AS revenue_rank
+FROM a ORDER BY avg_revenue DESC, neighbourhood ASC LIMIT 10
+"""
+
+REVENUE_BY_PROPERTY_TYPE_SQL = f"""
+WITH perf AS ({LISTING_PERFORMANCE_SQL}),
+t AS (SELECT property_type, COUNT(*) AS listing_count, CAST(AVG(revenue) AS DOUBLE) AS avg_revenue,
+             AVG(occupancy) AS avg_occupancy
+      FROM perf WHERE property_type IS NOT NULL GROUP BY property_type)
+SELECT *, CAST(rank() OVER (ORDER BY avg_revenue DESC NULLS LAST) AS INT) AS revenue_rank FROM t
+"""
+
+REVENUE_BY_BEDROOMS_SQL = f"""
+WITH perf AS ({LISTING_PERFORMANCE_SQL})
+SELECT bedrooms, COUNT(*) AS listing_count, CAST(AVG(revenue) AS DOUBLE) AS avg_revenue,
+       AVG(occupancy) AS avg_occupancy
+FROM perf GROUP BY bedrooms
+"""
+
+RENTAL_TERM_COMPARISON_SQL = f"""
+WITH perf AS ({LISTING_PERFORMANCE_SQL})
+SELECT CASE WHEN minimum_nights > 30 THEN 'long' ELSE 'short' END AS term, COUNT(*) AS listing_count,
+       CAST(AVG(revenue) AS DOUBLE) AS avg_revenue, CAST(AVG(list_price) AS DOUBLE) AS avg_list_price,
+       AVG(occupancy) AS avg_occupancy
+FROM perf WHERE minimum_nights IS NOT NULL GROUP BY term
+"""
+
+SUPERHOST_PREMIUM_SQL = f"""
+WITH perf AS ({LISTING_PERFORMANCE_SQL}),
+m AS (SELECT COUNT(*) FILTER (WHERE host_is_superhost = 'Yes') AS superhost_listings,
+             COUNT(*) FILTER (WHERE host_is_superhost = 'No') AS other_listings,
+             CAST(AVG(revenue) FILTER (WHERE host_is_superhost = 'Yes') AS DOUBLE) AS superhost_revenue,
+             CAST(AVG(revenue) FILTER (WHERE host_is_superhost = 'No') AS DOUBLE) AS other_revenue
+      FROM perf WHERE host_is_superhost IS NOT NULL)
+SELECT *, CASE WHEN other_revenue <> 0 THEN superhost_revenue / other_revenue END AS premium FROM m
+"""
+
 # --------------------------------------------------------------------------
 # Column specs: one entry per clean column, in output order.
 # kind: copy | text | flag | rate | response_time | date | unsigned | double | money | decimal(p,s)

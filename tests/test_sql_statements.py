@@ -49,6 +49,14 @@ CASES = [
     ("underperforming_superhosts", rentals.run_underperforming_superhosts,
      rentals.UNDERPERFORMING_SUPERHOSTS_SQL),
     ("listing_duplicate_ids", rentals.run_listing_duplicate_ids, rentals.LISTING_DUPLICATE_IDS_SQL),
+    ("listing_performance", rentals.run_listing_performance, rentals.LISTING_PERFORMANCE_SQL),
+    ("revenue_vs_unsold", rentals.run_revenue_vs_unsold, rentals.REVENUE_VS_UNSOLD_SQL),
+    ("top_revenue_areas", rentals.run_top_revenue_areas, rentals.TOP_REVENUE_AREAS_SQL),
+    ("revenue_by_property_type", rentals.run_revenue_by_property_type,
+     rentals.REVENUE_BY_PROPERTY_TYPE_SQL),
+    ("revenue_by_bedrooms", rentals.run_revenue_by_bedrooms, rentals.REVENUE_BY_BEDROOMS_SQL),
+    ("rental_term_comparison", rentals.run_rental_term_comparison, rentals.RENTAL_TERM_COMPARISON_SQL),
+    ("superhost_premium", rentals.run_superhost_premium, rentals.SUPERHOST_PREMIUM_SQL),
     ("rfm_segments", marketplace.run_rfm_segments, marketplace.RFM_SEGMENTS_SQL),
     ("late_routes", marketplace.run_late_routes, marketplace.LATE_ROUTES_SQL),
     ("sales_kpis", marketplace.run_sales_kpis, marketplace.SALES_KPIS_SQL),
