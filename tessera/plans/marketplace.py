@@ -254,6 +254,109 @@ rows AS (
 SELECT level, value, gmv, orders, CAST(gmv AS DOUBLE) / orders AS aov FROM per
 """
 
+STAR_TABLES_SQL = f"""
+dim_customers AS ({DIM_CUSTOMERS_SQL}), dim_sellers AS ({DIM_SELLERS_SQL}),
+dim_products AS ({DIM_PRODUCTS_SQL}), fact_orders AS ({FACT_ORDERS_SQL}),
+fact_order_items AS ({FACT_ORDER_ITEMS_SQL}), fact_order_payments AS ({FACT_ORDER_PAYMENTS_SQL}),
+fact_order_reviews AS ({FACT_ORDER_REVIEWS_SQL})
+"""
+
+
+def _orphans_sql(child: str, column: str, parent: str, parent_column: str) -> str:
+    return (f"SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table, "
+            f"COUNT(*) AS orphan_rows FROM {child} c WHERE c.{column} IS NULL OR NOT EXISTS "
+            f"(SELECT 1 FROM {parent} p WHERE p.{parent_column} = c.{column})")
+
+
+_STAR_RELATIONS_SQL = [("fact_orders", "customer_id", "dim_customers", "customer_id"),
+                       ("fact_order_items", "order_id", "fact_orders", "order_id"),
+                       ("fact_order_items", "product_id", "dim_products", "product_id"),
+                       ("fact_order_items", "seller_id", "dim_sellers", "seller_id"),
+                       ("fact_order_payments", "order_id", "fact_orders", "order_id"),
+                       ("fact_order_reviews", "order_id", "fact_orders", "order_id")]
+
+COUNT_STAR_ORPHANS_SQL = f"""
+WITH {STAR_TABLES_SQL}
+""" + "\nUNION ALL\n".join(_orphans_sql(*r) for r in _STAR_RELATIONS_SQL)
+
+
+def _pk_sql(table: str, keys: list[str]) -> str:
+    cols = ", ".join(keys)
+    null_part = " OR ".join(f"{k} IS NULL" for k in keys)
+    return (f"SELECT 'primary' AS \"check\", '{table}' AS table_name, '{','.join(keys)}' AS key_columns, "
+            f"CAST(COALESCE(SUM(n) FILTER (WHERE n > 1 OR {null_part}), 0) AS BIGINT) AS violations "
+            f"FROM (SELECT {cols}, COUNT(*) AS n FROM {table} GROUP BY {cols})")
+
+
+def _fk_sql(child: str, column: str, parent: str, parent_column: str) -> str:
+    return (f"SELECT 'foreign', '{child}', '{column}', COUNT(*) FROM {child} c WHERE c.{column} IS NOT NULL "
+            f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_column} = c.{column})")
+
+
+AUDIT_STAR_KEYS_SQL = f"""
+WITH {PRUNED_STAR_SQL}
+""" + "\nUNION ALL\n".join(
+    [_pk_sql(t, k) for t, k in [("dim_products", ["product_id"]), ("dim_customers", ["customer_id"]),
+                                ("dim_sellers", ["seller_id"]), ("fact_orders", ["order_id"]),
+                                ("fact_order_items", ["order_id", "order_item_id"]),
+                                ("fact_order_payments", ["order_id", "payment_sequential"]),
+                                ("fact_order_reviews", ["review_id", "order_id"])]]
+    + [_fk_sql(*r) for r in _STAR_RELATIONS_SQL])
+
+SALES_OVER_TIME_SQL = f"""
+WITH {PRUNED_STAR_SQL},
+monthly AS (
+  SELECT date_trunc('month', o.order_purchase_timestamp)::DATE AS m, SUM(i.price) AS gmv
+  FROM fact_order_items i JOIN fact_orders o ON i.order_id = o.order_id
+  WHERE o.order_purchase_timestamp IS NOT NULL GROUP BY m
+), spine AS (
+  SELECT unnest(generate_series((SELECT min(m) FROM monthly), (SELECT max(m) FROM monthly),
+                                INTERVAL 1 MONTH))::DATE AS m
+), full_months AS (
+  SELECT s.m, CAST(COALESCE(g.gmv, 0) AS DECIMAL(20,2)) AS gmv FROM spine s LEFT JOIN monthly g ON s.m = g.m
+)
+SELECT strftime(m, '%Y-%m') AS month, gmv,
+       CAST(gmv - lag(gmv) OVER (ORDER BY m) AS DECIMAL(20,2)) AS mom_change,
+       CAST(SUM(gmv) OVER (PARTITION BY year(m) ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS DECIMAL(20,2)) AS ytd_gmv
+FROM full_months
+"""
+
+CATEGORY_PIVOT_SQL = f"""
+WITH {PRUNED_STAR_SQL},
+rows AS (
+  SELECT p.product_category_name, year(o.order_purchase_timestamp) AS y, i.price
+  FROM fact_order_items i JOIN fact_orders o ON i.order_id = o.order_id
+  JOIN dim_products p ON i.product_id = p.product_id
+), per AS (
+  SELECT product_category_name,
+         CAST(COALESCE(SUM(price) FILTER (WHERE y = 2016), 0) AS DECIMAL(20,2)) AS sales_2016,
+         CAST(COALESCE(SUM(price) FILTER (WHERE y = 2017), 0) AS DECIMAL(20,2)) AS sales_2017,
+         CAST(COALESCE(SUM(price) FILTER (WHERE y = 2018), 0) AS DECIMAL(20,2)) AS sales_2018,
+         CAST(SUM(price) AS DECIMAL(20,2)) AS total_sales
+  FROM rows GROUP BY product_category_name
+)
+SELECT *, CAST(rank() OVER (ORDER BY total_sales DESC NULLS LAST) AS INT) AS sales_rank FROM per
+"""
+
+CROSS_FILTER_SQL = f"""
+WITH {PRUNED_STAR_SQL},
+ks AS (SELECT * FROM dim_sellers WHERE seller_state = 'SP'),
+ki AS (SELECT * FROM fact_order_items WHERE seller_id IN (SELECT seller_id FROM ks)),
+ko AS (SELECT * FROM fact_orders WHERE order_id IN (SELECT order_id FROM ki))
+SELECT 'dim_sellers' AS table_name, (SELECT COUNT(*) FROM ks) AS rows
+UNION ALL SELECT 'fact_order_items', (SELECT COUNT(*) FROM ki)
+UNION ALL SELECT 'fact_orders', (SELECT COUNT(*) FROM ko)
+UNION ALL SELECT 'dim_customers',
+  (SELECT COUNT(*) FROM dim_customers WHERE customer_id IN (SELECT customer_id FROM ko))
+UNION ALL SELECT 'fact_order_payments',
+  (SELECT COUNT(*) FROM fact_order_payments WHERE order_id IN (SELECT order_id FROM ko))
+UNION ALL SELECT 'fact_order_reviews',
+  (SELECT COUNT(*) FROM fact_order_reviews WHERE order_id IN (SELECT order_id FROM ko))
+UNION ALL SELECT 'dim_products',
+  (SELECT COUNT(*) FROM dim_products WHERE product_id IN (SELECT product_id FROM ki))
+"""
+
 MONTHLY_RUNNING_REVENUE_SQL = f"""
 WITH {PRUNED_STAR_SQL},
 monthly AS (

@@ -290,6 +290,14 @@ m AS (SELECT COUNT(*) FILTER (WHERE host_is_superhost = 'Yes') AS superhost_list
 SELECT *, CASE WHEN other_revenue <> 0 THEN superhost_revenue / other_revenue END AS premium FROM m
 """
 
+COMPLAINT_REVIEWS_SQL = f"""
+WITH r AS ({CLEAN_GUEST_REVIEWS_SQL}), l AS ({CLEAN_LISTINGS_SQL})
+SELECT l.listing_id, l.host_id, l.host_name, l.listing_name, r.review_id, r.comments
+FROM r JOIN l ON r.listing_id = l.listing_id
+WHERE lower(r.comments) LIKE '%dirty%' OR lower(r.comments) LIKE '%filthy%'
+   OR lower(r.comments) LIKE '%noise%' OR lower(r.comments) LIKE '%loud%'
+"""
+
 # --------------------------------------------------------------------------
 # Column specs: one entry per clean column, in output order.
 # kind: copy | text | flag | rate | response_time | date | unsigned | double | money | decimal(p,s)

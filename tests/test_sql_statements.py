@@ -57,6 +57,12 @@ CASES = [
     ("revenue_by_bedrooms", rentals.run_revenue_by_bedrooms, rentals.REVENUE_BY_BEDROOMS_SQL),
     ("rental_term_comparison", rentals.run_rental_term_comparison, rentals.RENTAL_TERM_COMPARISON_SQL),
     ("superhost_premium", rentals.run_superhost_premium, rentals.SUPERHOST_PREMIUM_SQL),
+    ("complaint_reviews", rentals.run_complaint_reviews, rentals.COMPLAINT_REVIEWS_SQL),
+    ("count_star_orphans", marketplace.run_count_star_orphans, marketplace.COUNT_STAR_ORPHANS_SQL),
+    ("audit_star_keys", marketplace.run_audit_star_keys, marketplace.AUDIT_STAR_KEYS_SQL),
+    ("sales_over_time", marketplace.run_sales_over_time, marketplace.SALES_OVER_TIME_SQL),
+    ("category_pivot", marketplace.run_category_pivot, marketplace.CATEGORY_PIVOT_SQL),
+    ("cross_filter", marketplace.run_cross_filter, marketplace.CROSS_FILTER_SQL),
     ("rfm_segments", marketplace.run_rfm_segments, marketplace.RFM_SEGMENTS_SQL),
     ("late_routes", marketplace.run_late_routes, marketplace.LATE_ROUTES_SQL),
     ("sales_kpis", marketplace.run_sales_kpis, marketplace.SALES_KPIS_SQL),
