@@ -753,6 +753,60 @@ def review_keywords(reviews: DataFrame, stop_words: Sequence[str] = STOP_WORDS,
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
+REVIEW_KEYWORDS_SQL = f"""
+WITH {PRUNED_STAR_SQL},
+w AS (SELECT unnest(regexp_extract_all(lower(review_comment_message), '\\p{{L}}+')) AS word
+      FROM fact_order_reviews WHERE review_score <= 2)
+SELECT word, COUNT(*) AS n FROM w
+WHERE word NOT IN ({", ".join("'" + w + "'" for w in STOP_WORDS)}) GROUP BY word
+"""
+
+DELIVERY_KPIS_SQL = f"""
+WITH {PRUNED_STAR_SQL},
+o AS (
+  SELECT order_id, customer_id,
+         CAST(order_delivered_customer_date AS DATE) - CAST(order_estimated_delivery_date AS DATE) > 0 AS late,
+         CAST(order_delivered_customer_date AS DATE) - CAST(order_purchase_timestamp AS DATE) AS delivery_days
+  FROM fact_orders WHERE lower(order_status) = 'delivered' AND order_delivered_customer_date IS NOT NULL
+), pairs AS (
+  SELECT DISTINCT o.order_id, s.seller_state || ' -> ' || c.customer_state AS route, o.late, o.delivery_days
+  FROM o JOIN dim_customers c ON o.customer_id = c.customer_id
+  JOIN fact_order_items i ON o.order_id = i.order_id JOIN dim_sellers s ON i.seller_id = s.seller_id
+)
+SELECT 'all' AS level, CAST(NULL AS VARCHAR) AS route, COUNT(*) AS orders,
+       AVG(CASE WHEN NOT late THEN 1.0 ELSE 0.0 END) AS on_time_share,
+       AVG(CASE WHEN late THEN 1.0 ELSE 0.0 END) AS late_share,
+       CAST(AVG(delivery_days) AS DOUBLE) AS avg_delivery_days
+FROM o
+UNION ALL
+SELECT 'route', route, COUNT(*), AVG(CASE WHEN NOT late THEN 1.0 ELSE 0.0 END),
+       AVG(CASE WHEN late THEN 1.0 ELSE 0.0 END), CAST(AVG(delivery_days) AS DOUBLE)
+FROM pairs GROUP BY route
+"""
+
+SELLER_DELIVERY_SCORECARD_SQL = f"""
+WITH {PRUNED_STAR_SQL},
+it AS (
+  SELECT i.seller_id, i.price, lower(o.order_status) AS st,
+         CAST(o.order_delivered_customer_date AS DATE) - CAST(o.order_estimated_delivery_date AS DATE) AS gap
+  FROM fact_order_items i LEFT JOIN fact_orders o ON i.order_id = o.order_id
+), base AS (
+  SELECT seller_id, CAST(SUM(price) AS DECIMAL(20,2)) AS revenue,
+         COUNT(*) FILTER (WHERE st = 'delivered') AS delivered_rows,
+         COUNT(*) FILTER (WHERE st = 'delivered' AND gap > 0) AS late
+  FROM it GROUP BY seller_id
+), pairs AS (SELECT DISTINCT seller_id, order_id FROM fact_order_items),
+scores AS (
+  SELECT p.seller_id, AVG(r.review_score) AS avg_score
+  FROM pairs p JOIN fact_order_reviews r ON p.order_id = r.order_id GROUP BY p.seller_id
+)
+SELECT b.seller_id, b.revenue, b.delivered_rows,
+       CASE WHEN b.delivered_rows > 0 THEN CAST(b.late AS DOUBLE) / b.delivered_rows END AS late_share,
+       CAST(s.avg_score AS DOUBLE) AS avg_score
+FROM base b LEFT JOIN scores s ON b.seller_id IS NOT DISTINCT FROM s.seller_id
+"""
+
+
 DECOMPOSE_DIMENSIONS = ("customer_state", "customer_city", "product_category_name")
 _DIM_LABEL = {"customer_state": "state", "customer_city": "city",
               "product_category_name": "category"}

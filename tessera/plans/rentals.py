@@ -298,6 +298,36 @@ WHERE lower(r.comments) LIKE '%dirty%' OR lower(r.comments) LIKE '%filthy%'
    OR lower(r.comments) LIKE '%noise%' OR lower(r.comments) LIKE '%loud%'
 """
 
+_CLEAN_LISTING_NAMES = [
+    "listing_id", "listing_name", "listing_url", "source", "description", "scraped_date", "host_since",
+    "host_id", "host_name", "host_location", "host_about", "host_is_superhost", "host_has_profile_pic",
+    "host_identity_verified", "host_response_rate", "host_acceptance_rate", "host_response_time",
+    "host_listings_count", "host_total_listings_count", "neighbourhood", "latitude", "longitude",
+    "property_type", "room_type", "accommodates", "bathrooms_text", "bedrooms", "beds", "price",
+    "minimum_nights", "maximum_nights", "number_of_reviews", "review_scores_rating",
+    "review_scores_accuracy", "review_scores_cleanliness", "review_scores_checkin",
+    "review_scores_communication", "review_scores_location", "review_scores_value", "reviews_per_month",
+]
+
+MERGE_LISTING_SNAPSHOTS_SQL = f"""
+WITH l AS ({CLEAN_LISTINGS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY scraped_date DESC NULLS LAST,
+        {", ".join(c + " DESC NULLS LAST" for c in _CLEAN_LISTING_NAMES if c not in ("listing_id", "scraped_date"))}
+      ) AS rn FROM l)
+SELECT {", ".join(_CLEAN_LISTING_NAMES)} FROM r WHERE rn = 1
+"""
+
+RENTAL_REVIEWS_BY_AREA_MONTH_SQL = f"""
+WITH r AS ({CLEAN_GUEST_REVIEWS_SQL}), s AS ({MERGE_LISTING_SNAPSHOTS_SQL}),
+j AS (SELECT s.neighbourhood, strftime(r.review_date, '%Y-%m') AS month,
+             lower(r.comments) LIKE '%dirty%' OR lower(r.comments) LIKE '%filthy%'
+             OR lower(r.comments) LIKE '%noise%' OR lower(r.comments) LIKE '%loud%' AS hit
+      FROM r JOIN s ON r.listing_id = s.listing_id WHERE r.review_date IS NOT NULL)
+SELECT neighbourhood, month, COUNT(*) AS reviews, COUNT(*) FILTER (WHERE hit) AS complaints,
+       CAST(COUNT(*) FILTER (WHERE hit) AS DOUBLE) / COUNT(*) AS complaint_share
+FROM j GROUP BY neighbourhood, month
+"""
+
 # --------------------------------------------------------------------------
 # Column specs: one entry per clean column, in output order.
 # kind: copy | text | flag | rate | response_time | date | unsigned | double | money | decimal(p,s)

@@ -63,6 +63,14 @@ CASES = [
     ("sales_over_time", marketplace.run_sales_over_time, marketplace.SALES_OVER_TIME_SQL),
     ("category_pivot", marketplace.run_category_pivot, marketplace.CATEGORY_PIVOT_SQL),
     ("cross_filter", marketplace.run_cross_filter, marketplace.CROSS_FILTER_SQL),
+    ("review_keywords", marketplace.run_review_keywords, marketplace.REVIEW_KEYWORDS_SQL),
+    ("delivery_kpis", marketplace.run_delivery_kpis, marketplace.DELIVERY_KPIS_SQL),
+    ("seller_delivery_scorecard", marketplace.run_seller_delivery_scorecard,
+     marketplace.SELLER_DELIVERY_SCORECARD_SQL),
+    ("merge_listing_snapshots", lambda s, d: rentals.merge_listing_snapshots(
+        rentals.clean_listings(_raw(s, d, "listings"))), rentals.MERGE_LISTING_SNAPSHOTS_SQL),
+    ("rental_reviews_by_area_month", rentals.run_rental_reviews_by_area_month,
+     rentals.RENTAL_REVIEWS_BY_AREA_MONTH_SQL),
     ("rfm_segments", marketplace.run_rfm_segments, marketplace.RFM_SEGMENTS_SQL),
     ("late_routes", marketplace.run_late_routes, marketplace.LATE_ROUTES_SQL),
     ("sales_kpis", marketplace.run_sales_kpis, marketplace.SALES_KPIS_SQL),
