@@ -40,7 +40,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for tables and stream state: ``spark.checkpoint.dir``.
+    """The shared folder for tables and stream state: ``spark.checkpoint.dir``,
+    or else the folder given to ``SparkContext.setCheckpointDir``.
 
     Raises when the session names none, since a job must not fall back to a
     folder that only one machine can see.
@@ -48,6 +49,8 @@ def storage_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for job output")
