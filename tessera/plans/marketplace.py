@@ -357,6 +357,13 @@ UNION ALL SELECT 'dim_products',
   (SELECT COUNT(*) FROM dim_products WHERE product_id IN (SELECT product_id FROM ki))
 """
 
+MARKETPLACE_STAR_REFRESH_SQL = f"""
+WITH {PRUNED_STAR_SQL}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS row_count"
+    for t in ["dim_products", "dim_customers", "dim_sellers", "fact_orders", "fact_order_items",
+              "fact_order_payments", "fact_order_reviews"])
+
 MONTHLY_RUNNING_REVENUE_SQL = f"""
 WITH {PRUNED_STAR_SQL},
 monthly AS (

@@ -328,6 +328,17 @@ SELECT neighbourhood, month, COUNT(*) AS reviews, COUNT(*) FILTER (WHERE hit) AS
 FROM j GROUP BY neighbourhood, month
 """
 
+RENTALS_REFRESH_SQL = f"""
+WITH l AS (SELECT COUNT(*) AS n FROM ({CLEAN_LISTINGS_SQL})),
+c AS (SELECT COUNT(*) AS n FROM listing_calendar), r AS (SELECT COUNT(*) AS n FROM guest_reviews)
+SELECT 'listings_clean' AS table_name, (SELECT n FROM l) AS row_count
+UNION ALL SELECT 'calendar_clean', (SELECT n FROM c)
+UNION ALL SELECT 'reviews_clean', (SELECT n FROM r)
+UNION ALL SELECT 'listings_extract', (SELECT n FROM l)
+UNION ALL SELECT 'calendar_extract', (SELECT n FROM c)
+UNION ALL SELECT 'reviews_extract', (SELECT n FROM r)
+"""
+
 # --------------------------------------------------------------------------
 # Column specs: one entry per clean column, in output order.
 # kind: copy | text | flag | rate | response_time | date | unsigned | double | money | decimal(p,s)

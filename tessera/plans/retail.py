@@ -104,6 +104,31 @@ FROM lines a JOIN lines b ON a.order_id = b.order_id AND a.pos < b.pos
 GROUP BY 1, 2
 """
 
+ORDERED_PAIR_COUNTS_SQL = f"""
+WITH clean AS ({CLEAN_SHOP_LINES_SQL}),
+lines AS (
+  SELECT order_id, product,
+         row_number() OVER (PARTITION BY order_id ORDER BY src_file, src_row) AS pos
+  FROM clean WHERE order_id IS NOT NULL
+)
+SELECT a.product AS product_a, b.product AS product_b, COUNT(*) AS n
+FROM lines a JOIN lines b ON a.order_id = b.order_id AND a.pos < b.pos
+GROUP BY 1, 2
+"""
+
+PRODUCTS_SOLD_TOGETHER_SQL = f"""
+SELECT * FROM ({ORDERED_PAIR_COUNTS_SQL})
+ORDER BY n DESC, product_a ASC NULLS FIRST, product_b ASC NULLS FIRST LIMIT 10
+"""
+
+RETAIL_REFRESH_SQL = f"""
+SELECT 'sales_clean' AS table_name, (SELECT COUNT(*) FROM ({CLEAN_SHOP_LINES_SQL})) AS row_count
+UNION ALL SELECT 'sales_by_month', (SELECT COUNT(*) FROM ({SALES_BY_MONTH_SQL}))
+UNION ALL SELECT 'sales_by_city', (SELECT COUNT(*) FROM ({SALES_BY_CITY_SQL}))
+UNION ALL SELECT 'orders_by_hour', (SELECT COUNT(*) FROM ({ORDERS_BY_HOUR_SQL}))
+UNION ALL SELECT 'products_sold_together', (SELECT COUNT(*) FROM ({PRODUCTS_SOLD_TOGETHER_SQL}))
+"""
+
 SHOP_DUPLICATE_LINES_SQL = """
 SELECT order_id, product, quantity_ordered, price_each, order_date, purchase_address, COUNT(*) AS n
 FROM shop_lines

@@ -71,6 +71,11 @@ CASES = [
         rentals.clean_listings(_raw(s, d, "listings"))), rentals.MERGE_LISTING_SNAPSHOTS_SQL),
     ("rental_reviews_by_area_month", rentals.run_rental_reviews_by_area_month,
      rentals.RENTAL_REVIEWS_BY_AREA_MONTH_SQL),
+    ("products_sold_together", retail.run_products_sold_together, retail.PRODUCTS_SOLD_TOGETHER_SQL),
+    ("retail_refresh", retail.run_retail_refresh, retail.RETAIL_REFRESH_SQL),
+    ("rentals_refresh", rentals.run_rentals_refresh, rentals.RENTALS_REFRESH_SQL),
+    ("marketplace_star_refresh", marketplace.run_marketplace_star_refresh,
+     marketplace.MARKETPLACE_STAR_REFRESH_SQL),
     ("rfm_segments", marketplace.run_rfm_segments, marketplace.RFM_SEGMENTS_SQL),
     ("late_routes", marketplace.run_late_routes, marketplace.LATE_ROUTES_SQL),
     ("sales_kpis", marketplace.run_sales_kpis, marketplace.SALES_KPIS_SQL),
