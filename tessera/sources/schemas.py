@@ -124,7 +124,7 @@ CLIENTS = text_schema([
     "id", "first_name", "last_name", "gender", "email", "salary", "full_address", "join_date",
 ])
 
-# Shared reference tables used as upstream sources by some adapters.
+# Other tables of a raw folder: customers, nations, suppliers and events.
 CUSTOMER = StructType([
     StructField("c_custkey", LongType(), True),
     StructField("c_name", StringType(), True),
