@@ -105,3 +105,40 @@ def test_lookup_join_splits_hot_keys_without_changing_rows(spark):
     plain = bag(rows.join(lookup, "k", "left"))
     assert bag(lookup_join(rows, lookup, "k", max_broadcast_rows=0, hot_share=0.1)) == plain
     assert bag(lookup_join(rows, lookup, "k")) == plain
+
+
+def _brute_force_decomposition(rows, dims, labels, levels=3):
+    """Plain-Python decomposition: the best (dimension, value) by sales at each level."""
+    def key(v):
+        return (v is not None, v or "")
+
+    out, current, used = [], rows, []
+    prev = sum(r["price"] for r in rows)
+    for level in range(1, levels + 1):
+        best = None
+        for order, d in enumerate(dims):
+            if d in used:
+                continue
+            sums = collections.defaultdict(lambda: 0)
+            for r in current:
+                sums[r[d]] += r["price"]
+            value = sorted(sums, key=lambda v: (-sums[v], key(v)))[0]
+            cand = (sums[value], -order, d, value)
+            if best is None or (cand[0], cand[1]) > (best[0], best[1]):
+                best = cand
+        metric, _, d, value = best
+        out.append((level, labels[d], value, metric, float(metric) / float(prev)))
+        current = [r for r in current if r[d] == value]
+        used.append(d)
+        prev = metric
+    return out
+
+
+def test_decomposition_tree_equals_brute_force(spark, sf001):
+    star = marketplace.pruned_star(spark, sf001)
+    dims = list(marketplace.DECOMPOSE_DIMENSIONS)
+    rows = [r.asDict() for r in marketplace._items_with_context(star).select(*dims, "price").collect()]
+    expected = _brute_force_decomposition(rows, dims, marketplace._DIM_LABEL)
+    got = [tuple(r) for r in marketplace.decompose_metric(star).orderBy("level").collect()]
+    assert [g[:4] for g in got] == [e[:4] for e in expected]
+    assert all(abs(g[4] - e[4]) < 1e-9 for g, e in zip(got, expected))
