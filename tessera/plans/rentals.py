@@ -978,11 +978,17 @@ def run_approx_distinct_reviewers_by_year(spark: SparkSession, raw_dir: str) ->
 
 
 def _export(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Writes ``df`` as a TSV extract and returns its rows as written, all text.
+
+    The written lines are split on tabs as they are (an empty field stays
+    ''), and each part file's header line is left out.
+    """
     store = TableStore(spark)
     path, text = write_extract(store, name, df)
-    return spark.read.schema(text.schema).option("sep", "\t").option("header", True) \
-        .option("lineSep", "\r\n").option("quote", "").option("nullValue", None) \
-        .option("emptyValue", "").csv(path)
+    header = "\t".join(text.columns)
+    lines = spark.read.option("lineSep", "\r\n").text(path).filter(F.col("value") != header)
+    fields = F.split(F.col("value"), "\t", -1)
+    return lines.select(*[fields.getItem(i).alias(c) for i, c in enumerate(text.columns)])
 
 
 def run_export_listings_extract(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -57,3 +57,17 @@ def test_table_versions_replace_without_doubling(spark):
     again = replace_table(store, "t", spark.range(3).withColumn("id", F.col("id") + 10))
     assert sorted(r[0] for r in again.collect()) == [10, 11, 12]
     assert sorted(r[0] for r in store.read("t").collect()) == [10, 11, 12]
+
+
+def test_tsv_extracts_round_trip_exactly(spark, data_root):
+    from tessera.plans import rentals
+    from tessera.sources.readers import read_raw
+    from tessera.sources.sinks import as_text_extract
+    from tests.conftest import as_bag
+    folder = os.path.join(data_root, "sf0.01")
+    reviews = rentals.clean_guest_reviews(read_raw(spark, folder, "guest_reviews"))
+    back = rentals.run_export_reviews_extract(spark, folder)
+    assert back.columns == reviews.columns
+    assert as_bag(back.collect()) == as_bag(as_text_extract(reviews).collect())
+    # Every field is free of the separators, so each line splits into the column count.
+    assert back.filter(F.col("comments").rlike("[\t\r\n\"]")).count() == 0
