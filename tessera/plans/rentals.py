@@ -339,6 +339,43 @@ UNION ALL SELECT 'calendar_extract', (SELECT n FROM c)
 UNION ALL SELECT 'reviews_extract', (SELECT n FROM r)
 """
 
+def _sql_expr(aliased: str) -> str:
+    return aliased.rsplit(" AS ", 1)[0]
+
+
+def _sql_rejects(table: str, raw: str, expr: str, kept: str = "TRUE", allow_na: bool = False) -> str:
+    present = f"trim({raw}) <> ''" + (f" AND trim({raw}) <> 'N/A'" if allow_na else "")
+    return (f"SELECT '{table}' AS table_name, '{raw}' AS column_name, COUNT(*) AS rejected "
+            f"FROM {table} WHERE {kept} AND {present} AND ({expr}) IS NULL")
+
+
+_KEPT_LISTING_SQL = "regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL"
+
+RENTAL_LOAD_REJECTS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    [f"SELECT 'listings' AS table_name, 'id' AS column_name, COUNT(*) AS rejected "
+     f"FROM listings WHERE NOT ({_KEPT_LISTING_SQL})"]
+    + [_sql_rejects("listings", c, _sql_expr(_sql_date(c, c)), _KEPT_LISTING_SQL)
+       for c in ("last_scraped", "host_since")]
+    + [_sql_rejects("listings", c, _sql_expr(_sql_unsigned(c)), _KEPT_LISTING_SQL)
+       for c in ("host_id", "host_listings_count", "host_total_listings_count", "accommodates",
+                 "bedrooms", "beds", "minimum_nights", "maximum_nights", "number_of_reviews")]
+    + [_sql_rejects("listings", c, _sql_expr(_sql_rate(c)), _KEPT_LISTING_SQL, allow_na=True)
+       for c in ("host_response_rate", "host_acceptance_rate")]
+    + [_sql_rejects("listings", c, _sql_expr(_sql_double(c)), _KEPT_LISTING_SQL)
+       for c in ("latitude", "longitude")]
+    + [_sql_rejects("listings", "price", _sql_expr(_sql_decimal("price", 10, 2, strip="$,")),
+                    _KEPT_LISTING_SQL)]
+    + [_sql_rejects("listings", c, _sql_expr(_sql_decimal(c, 4, 2)), _KEPT_LISTING_SQL)
+       for c in ("review_scores_rating", "review_scores_accuracy", "review_scores_cleanliness",
+                 "review_scores_checkin", "review_scores_communication", "review_scores_location",
+                 "review_scores_value")]
+    + [_sql_rejects("listings", "reviews_per_month", _sql_expr(_sql_decimal("reviews_per_month", 5, 2)),
+                    _KEPT_LISTING_SQL)]
+    + [_sql_rejects("listing_calendar", "date", _sql_expr(_sql_date("date", "date"))),
+       _sql_rejects("listing_calendar", "price", _sql_expr(_sql_decimal("price", 10, 2, strip="$,"))),
+       _sql_rejects("guest_reviews", "date", _sql_expr(_sql_date("date", "date")))]
+) + "\n) WHERE rejected > 0"
+
 # --------------------------------------------------------------------------
 # Column specs: one entry per clean column, in output order.
 # kind: copy | text | flag | rate | response_time | date | unsigned | double | money | decimal(p,s)

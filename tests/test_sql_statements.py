@@ -74,6 +74,7 @@ CASES = [
     ("products_sold_together", retail.run_products_sold_together, retail.PRODUCTS_SOLD_TOGETHER_SQL),
     ("retail_refresh", retail.run_retail_refresh, retail.RETAIL_REFRESH_SQL),
     ("rentals_refresh", rentals.run_rentals_refresh, rentals.RENTALS_REFRESH_SQL),
+    ("rental_load_rejects", rentals.run_rental_load_rejects, rentals.RENTAL_LOAD_REJECTS_SQL),
     ("marketplace_star_refresh", marketplace.run_marketplace_star_refresh,
      marketplace.MARKETPLACE_STAR_REFRESH_SQL),
     ("rfm_segments", marketplace.run_rfm_segments, marketplace.RFM_SEGMENTS_SQL),
