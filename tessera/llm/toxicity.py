@@ -74,23 +74,28 @@ def fit_sentences(texts: list[str], labels: list[int], min_documents: int = 3, m
                   min_ratio: float = 4.0, rounds: int = 300, penalty: float = 1e-4) -> SentenceModel:
     """Trains the noisy-or by gradient descent on documents with labels 0 and 1.
 
-    Features are those in at least ``min_documents`` texts that toxic ones hold
-    ``min_ratio`` times as often as clean ones and more often by ``min_deviation``
+    Features are those in at least ``min_documents`` toxic texts, which hold them
+    ``min_ratio`` times as often as clean ones do, and more often by ``min_deviation``
     standard errors. Without documents of both classes every score is 0.
     """
     y = np.array(labels, bool)
     if y.all() or not y.any():
         return SentenceModel(0.0, {})
-    counts = (Counter(), Counter())
-    for text, label in zip(texts, labels):
-        counts[label].update({f for w in set(WORD.findall(text.lower())) for f in word_features(w)})
-    toxic, clean, vocabulary = y.sum(), (~y).sum(), {}
-    for feature, n in counts[1].items():
-        other = counts[0][feature]
+    held = lambda text: {f for w in set(WORD.findall(text.lower())) for f in word_features(w)}
+    toxic, clean = int(y.sum()), int((~y).sum())
+    in_toxic: Counter = Counter()
+    for text in (t for t, label in zip(texts, y) if label):
+        in_toxic.update(held(text))
+    in_toxic = {f: n for f, n in in_toxic.items() if n >= min_documents}
+    in_clean: Counter = Counter()
+    for text in (t for t, label in zip(texts, y) if not label):
+        in_clean.update(held(text) & in_toxic.keys())
+    vocabulary: dict[str, int] = {}
+    for feature, n in in_toxic.items():
+        other = in_clean[feature]
         share = (n + other) / len(y)
         error = np.sqrt(max(share * (1 - share), 1e-9) * (1 / toxic + 1 / clean))
-        if n + other >= min_documents and n / toxic >= max(min_ratio * other / clean,
-                                                           other / clean + min_deviation * error):
+        if n / toxic >= max(min_ratio * other / clean, other / clean + min_deviation * error):
             vocabulary[feature] = len(vocabulary)
     bags, instances, features = [], [], []
     for bag, text in enumerate(texts):
