@@ -61,7 +61,7 @@ def best_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, sh
     for start in range(0, len(queries), PRODUCT_ROWS):
         own = query_ids[start:start + PRODUCT_ROWS]
         part = queries[start:start + PRODUCT_ROWS]
-        scores = part @ shard.T if exact else np.dot(whole(part), whole(shard).T)
+        scores = part @ shard.T if exact else np.clip(np.dot(whole(part), whole(shard).T), -LARGEST - 1, LARGEST)
         left, right = np.searchsorted(ids, own), np.searchsorted(ids, own, "right")
         for query, row, a, b in zip(own, scores, left, right):
             others = np.concatenate([np.arange(a), np.arange(b, len(ids))])
@@ -73,7 +73,7 @@ def best_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, sh
             order = np.argsort(-values, kind="stable")[:k]
             out_q += [query] * len(order)
             out_v.append(ids[others[order]])
-            out_s += [max(-LARGEST - 1, min(LARGEST, int(s))) for s in values[order]]
+            out_s += map(int, values[order])
     return np.array(out_q, "int64"), np.concatenate([np.empty(0, "int64"), *out_v]), out_s
 
 
