@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import col
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_ISO_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_US_SHORT_TS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"
-_DMY = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_US_SHORT_TS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})\z"
+_DMY = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z"
 
 
 def parse_iso_date(c: str | Column) -> Column:

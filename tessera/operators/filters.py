@@ -14,7 +14,7 @@ from tessera.functions.text import col, contains_any
 def numeric_id(c: str | Column) -> Column:
     """True when the untrimmed value is only ASCII digits and fits a bigint."""
     c = col(c)
-    return c.rlike(r"^[0-9]+$") & c.try_cast("bigint").isNotNull()
+    return c.rlike(r"^[0-9]+\z") & c.try_cast("bigint").isNotNull()
 
 
 def keep_numeric_ids(df: DataFrame, column: str) -> DataFrame:

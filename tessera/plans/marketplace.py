@@ -362,7 +362,10 @@ WITH {PRUNED_STAR_SQL}
 """ + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS row_count"
     for t in ["dim_products", "dim_customers", "dim_sellers", "fact_orders", "fact_order_items",
-              "fact_order_payments", "fact_order_reviews"])
+              "fact_order_payments", "fact_order_reviews"]) + """
+UNION ALL
+SELECT 'dim_geolocation', COUNT(DISTINCT left(trim(geolocation_zip_code_prefix), 5)) FROM geolocation
+"""
 
 MONTHLY_RUNNING_REVENUE_SQL = f"""
 WITH {PRUNED_STAR_SQL},
@@ -461,10 +464,11 @@ ORDER_TIMES = ["order_purchase_timestamp", "order_approved_at", "order_delivered
                "order_delivered_customer_date", "order_estimated_delivery_date"]
 
 
-def fact_orders(raw: DataFrame) -> DataFrame:
-    """Orders: 32-character ids, trimmed status ('' kept), five local date-times."""
+def fact_orders(raw: DataFrame, *more: Column) -> DataFrame:
+    """Orders: 32-character ids, trimmed status ('' kept), five local date-times, and
+    any ``more`` columns."""
     return raw.select(_id("order_id"), _id("customer_id"),
-                      F.trim("order_status").alias("order_status"), *[_ts(c) for c in ORDER_TIMES])
+                      F.trim("order_status").alias("order_status"), *[_ts(c) for c in ORDER_TIMES], *more)
 
 
 def fact_order_items(raw: DataFrame) -> DataFrame:
@@ -712,8 +716,8 @@ def delivery_kpis(orders: DataFrame, items: DataFrame, sellers: DataFrame,
     overall and per route (an order counts once per route)."""
     o = (_delivered(orders).filter(F.col("order_delivered_customer_date").isNotNull())
          .select("order_id", "customer_id",
-                 (day_gap("order_delivered_customer_date", "order_estimated_delivery_date") > 0)
-                 .alias("late"),
+                 F.coalesce(day_gap("order_delivered_customer_date", "order_estimated_delivery_date") > 0,
+                            F.lit(False)).alias("late"),
                  day_gap("order_delivered_customer_date", "order_purchase_timestamp")
                  .alias("delivery_days")))
 
@@ -754,8 +758,8 @@ def review_keywords(reviews: DataFrame, stop_words: Sequence[str] = STOP_WORDS,
                     max_score: int = 2) -> DataFrame:
     """Counts of lower-cased letter runs in low-score review messages, stop words removed."""
     words = (reviews.filter(F.col("review_score") <= max_score)
-             .select(F.explode(F.regexp_extract_all(F.lower("review_comment_message"),
-                                                    F.lit(r"\p{L}+"), 0)).alias("word")))
+             .select(F.explode(F.regexp_extract_all("review_comment_message", F.lit(r"\p{L}+"), 0)).alias("run"))
+             .select(F.lower("run").alias("word")))
     return (words.filter(~F.col("word").isin(list(stop_words)))
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
@@ -1013,7 +1017,9 @@ def run_marketplace_star_refresh(spark: SparkSession, raw_dir: str) -> DataFrame
     store = TableStore(spark)
     replace_table(store, "star_orphans", count_star_orphans(built))
     replace_table(store, "star_key_audit", audit_star_keys(spark, stored))
-    counts = [(n, stored[n].count()) for n in DIMENSIONS + FACTS]
+    stored["dim_geolocation"] = replace_table(
+        store, "dim_geolocation", dim_geolocation(read_raw(spark, raw_dir, "geolocation")))
+    counts = [(n, stored[n].count()) for n in [*DIMENSIONS, "dim_geolocation", *FACTS]]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -31,7 +31,13 @@ from tessera.operators.ordering import competition_rank, top_k
 from tessera.operators.windows import top_n_per_group
 from tessera.session import prepare
 from tessera.sources.readers import read_raw
-from tessera.sources.sinks import TableStore, replace_table, snapshot, write_extract
+from tessera.sources.sinks import (
+    TableStore,
+    replace_table,
+    snapshot,
+    source_tag,
+    write_extract,
+)
 
 log = logging.getLogger(__name__)
 
@@ -731,6 +737,29 @@ PERFORMANCE_ATTRS = ("neighbourhood", "property_type", "bedrooms", "minimum_nigh
                      "host_is_superhost")
 
 
+def type_calendar(raw: DataFrame) -> DataFrame:
+    """The calendar typed on its own: one row per raw row, own prices only, so
+    missing prices stay visible before any listings are loaded."""
+    return raw.select(
+        "listing_id", parse_iso_date("date").alias("date"),
+        F.when(F.col("available").isin("t", "T"), F.lit("Available")).otherwise(F.lit("Booked")).alias("available"),
+        clean_money("price").alias("price"), clean_money("adjusted_price").alias("adjusted_price"),
+        F.col("minimum_nights").cast("bigint").alias("minimum_nights"),
+        F.col("maximum_nights").cast("bigint").alias("maximum_nights"))
+
+
+def host_portfolio(performance: DataFrame, listings_clean: DataFrame) -> DataFrame:
+    """Per host: listings, areas, mean rating, booked revenue and occupancy. Each
+    listing counts once, by its latest clean row, also without nights."""
+    owned = latest_listing_rows(listings_clean, ["host_id", "neighbourhood", "review_scores_rating"])
+    nights = performance.select("listing_id", "nights", "booked_nights", "revenue")
+    return (owned.where(F.col("host_id").isNotNull()).join(nights, "listing_id", "left").groupBy("host_id").agg(
+        F.count("*").alias("listings"), F.count_distinct("neighbourhood").alias("areas"),
+        F.avg("review_scores_rating").cast("double").alias("avg_rating"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("booked_revenue"),
+        F.try_divide(F.sum("booked_nights"), F.sum("nights")).cast("double").alias("occupancy")))
+
+
 def listing_performance(calendar_clean: DataFrame, listings_clean: DataFrame) -> DataFrame:
     """Per listing over the calendar: nights, booked nights, booked revenue, occupancy,
     and attributes of its latest clean row (NULL without one)."""
@@ -912,13 +941,27 @@ def run_clean_guest_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
     return replace_table(TableStore(spark), "reviews_clean", _reviews(spark, raw_dir))
 
 
-def run_merge_listing_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Upserts the scrape into the stored ``listing_snapshots`` table, newest scrape winning."""
+def run_type_calendar(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The calendar typed without listings."""
     prepare(spark)
-    store = TableStore(spark)
-    current = store.read("listing_snapshots") if store.exists("listing_snapshots") else None
+    return type_calendar(read_raw(spark, raw_dir, "listing_calendar"))
+
+
+def run_host_portfolio(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Listings, areas, rating, revenue and occupancy per host."""
+    prepare(spark)
+    return host_portfolio(run_listing_performance(spark, raw_dir), _listings(spark, raw_dir))
+
+
+def run_merge_listing_snapshots(spark: SparkSession, raw_dir: str, source: str | None = None) -> DataFrame:
+    """Upserts the scrape into its source's stored ``listing_snapshots`` table, newest
+    scrape winning. ``source`` names the city or feed; scrapes of one source in
+    different folders share it. By default each folder is a source of its own."""
+    prepare(spark)
+    store, name = TableStore(spark), f"listing_snapshots-{source_tag(source or raw_dir)}"
+    current = store.read(name) if store.exists(name) else None
     merged = merge_listing_snapshots(_listings(spark, raw_dir), current)
-    return replace_table(store, "listing_snapshots", merged)
+    return replace_table(store, name, merged)
 
 
 def run_rental_load_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -1000,9 +1043,11 @@ def run_complaint_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def run_reviewer_cohort(spark: SparkSession, raw_dir: str, year: int = 2024) -> DataFrame:
-    """The year's reviewer cohort, kept in the session as ``reviewer_cohort_<year>``."""
+    """The year's reviewer cohort, kept in the session under a name made of the
+    year and its source folder."""
     prepare(spark)
-    return snapshot(reviewer_cohort(_reviews(spark, raw_dir), year), f"reviewer_cohort_{year}")
+    return snapshot(reviewer_cohort(_reviews(spark, raw_dir), year),
+                    f"reviewer_cohort_{year}_{source_tag(raw_dir)}")
 
 
 def run_rental_reviews_by_area_month(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -264,16 +264,16 @@ def order_baskets(sales: DataFrame) -> DataFrame:
     lines = _blocked(sales)
     key = ["order_id", "src_file", "blk"]
     blocks = lines.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("n"), F.count("product").alias("named"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("src_row", "product"))),
                                  lambda x: x["product"]), ",").alias("txt"))
     per_order = blocks.groupBy("order_id").agg(
         F.sum("n").cast("bigint").alias("lines"),
-        F.array_sort(F.collect_list(F.struct("src_file", "blk", "txt"))).alias("parts"))
+        F.array_sort(F.collect_list(F.struct("src_file", "blk", "txt", "named"))).alias("parts"))
     return (per_order.filter(F.col("lines") >= 2)
             .select("order_id", "lines",
-                    F.array_join(F.filter(F.transform("parts", lambda x: x["txt"]),
-                                          lambda t: t != F.lit("")), ",").alias("basket")))
+                    F.array_join(F.transform(F.filter("parts", lambda x: x["named"] > 0),
+                                             lambda x: x["txt"]), ",").alias("basket")))
 
 
 def shop_duplicate_lines(raw: DataFrame) -> DataFrame:

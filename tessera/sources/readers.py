@@ -26,7 +26,11 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str,
     what they use and the scan reads only those columns.
     """
     schema = schema or RAW_TABLES[table]
-    return spark.read.schema(schema).parquet(raw_path(raw_dir, table))
+    path = raw_path(raw_dir, table)
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    if missing:  # a renamed column would otherwise load as NULLs
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def _fill_null_text(df: DataFrame) -> DataFrame:

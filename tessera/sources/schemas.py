@@ -85,6 +85,7 @@ MARKET_ORDERS = text_schema([
     "order_delivered_carrier_date", "order_delivered_customer_date",
     "order_estimated_delivery_date",
 ])
+ORDER_UPDATES = StructType([*MARKET_ORDERS.fields, StructField("record_version", LongType(), True)])
 ORDER_LINES = text_schema([
     "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price",
     "freight_value",
@@ -161,6 +162,8 @@ RAW_TABLES: dict[str, StructType] = {
     "products": PRODUCTS,
     "category_names": CATEGORY_NAMES,
     "market_orders": MARKET_ORDERS,
+    "order_updates": ORDER_UPDATES,
+    "geolocation": GEOLOCATION,
     "order_lines": ORDER_LINES,
     "order_payments": ORDER_PAYMENTS,
     "order_reviews": ORDER_REVIEWS,

@@ -9,9 +9,11 @@ Old versions are never deleted by a job; retention is an operator's choice.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,6 +28,23 @@ _COMMIT_SCHEMA = StructType([
 ])
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None where nothing was written yet.
+    Any other failure to read is raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def source_tag(source: str) -> str:
+    """A short name for a source folder, for results that belong to it alone."""
+    return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 class TableStore:
     """Named, versioned Parquet tables under one root folder."""
 
@@ -60,9 +79,8 @@ class TableStore:
 
     def latest_path(self, name: str) -> str | None:
         """Path of the newest committed version of ``name``, or None."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log(name))
-        except Exception:  # no commit yet: the log folder does not exist
+        log = read_if_written(self.spark, self._log(name), _COMMIT_SCHEMA)
+        if log is None:
             return None
         row = (log.filter(F.col("table_name") == name)
                .orderBy(F.col("version").desc()).select("path").limit(1).collect())
