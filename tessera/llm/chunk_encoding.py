@@ -18,6 +18,7 @@ import os
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from pyspark.sql import DataFrame
 WINDOW = 16              # characters the rolling hash sees
 BLOCK = 1 << 20          # characters hashed at a time, which bounds memory on very long texts
 BATCH_CHARS = 2_000_000  # text encoded at a time
+MARKS = ",.;:!?|"        # marks that end words; tokenizers split them off letters
+LATIN_END = "\u0250"     # first character after the Latin letters
 
 
 def chunk_ends(text: str, bits: int) -> list[int]:
@@ -59,7 +62,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, tokenizer_path: str, chunk_bits: int = 11,
-                 max_words: int = 250_000, max_chunks: int = 4_000):
+                 max_words: int = 600_000, max_chunks: int = 4_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         from tokenizers import Tokenizer
 
@@ -68,15 +71,51 @@ class ChunkEncoder:
         self.tokenizer.no_padding()
         self.bits, self.max_words, self.max_chunks = chunk_bits, max_words, max_chunks
         self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
         self.chunks: dict[str, tuple] = {}
         one, other, both = self._library(["ab,", "cd", "ab,\n cd"])
         if one + other != both:
             raise ValueError("this tokenizer joins text across white space")
+        self.splits_marks = all(a + b == c for m in MARKS for a, b, c in [self._library(["ab", m, "ab" + m])])
+        self.ignores_case = "Lowercase" in repr(self.tokenizer.normalizer)
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # whether a plain word reaches the merge table as it is
+        self.plain = all(self._merged(w) == i for w, i in zip(("a", "tokens"), self._library(["a", "tokens"])))
 
     def _library(self, texts: list[str]) -> list[bytes]:
         return [struct.pack(f"<{len(e.ids)}I", *e.ids)
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _merged(self, word: str) -> bytes:
+        """The ids of a plain word, straight from the tokenizer's merge table."""
+        ids = [t.id for t in self.tokenizer.model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _learn_words(self, words: set[str]) -> None:
+        """Encodes words; spellings that differ only in case or final marks, where
+        the tokenizer treats those apart, are encoded once."""
+        words, stems, marks = list(words), [], []
+        for word in words:
+            stem = word.rstrip(MARKS) if self.splits_marks else word
+            lower = stem.lower() if self.ignores_case else stem
+            if lower.isalpha() and (lower.isascii() or max(lower) < LATIN_END):
+                stems.append(lower)
+                marks.append(word[len(stem):])
+            else:
+                stems.append(word)
+                marks.append("")
+        wanted = {*stems, *marks}
+        missing = wanted - self.stems.keys()
+        if len(self.stems) + len(missing) > self.max_words // 2:
+            self.stems.clear()
+            missing = wanted
+        plain = {w for w in missing if self.plain and w.isascii() and w.isalpha() and w.islower()}
+        self.stems.update((w, self._merged(w)) for w in plain)
+        other = list(missing - plain)
+        self.stems.update(zip(other, self._library(other)))
+        ids = self.stems.__getitem__
+        self.words.update(zip(words, map(add, map(ids, stems), map(ids, marks))))
+
     def _learn(self, chunks: set[str]) -> None:
         """Keeps, for each chunk, the cut word at either end and the ids between:
         (head, first word, its ids, all ids, last word, its ids, tail)."""
@@ -85,13 +124,12 @@ class ChunkEncoder:
             head, space, rest = chunk.partition(" ")
             body, _, tail = rest.rpartition(" ")
             cut[chunk] = (head, body.split(" "), tail) if space else None
-        wanted = {w for parts in cut.values() if parts for w in parts[1]}
+        wanted = set().union(*(parts[1] for parts in cut.values() if parts))
         missing = wanted - self.words.keys()
         if len(self.words) + len(missing) > self.max_words:
             self.words.clear()
             missing = wanted
-        missing = list(missing)
-        self.words.update(zip(missing, self._library(missing)))
+        self._learn_words(missing)
         ids = self.words.__getitem__
         for chunk, parts in cut.items():
             if parts is None:
@@ -103,9 +141,12 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        flat = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ") for t in texts]
         cut = []
-        for text in flat:
+        for text in texts:
+            text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
+            if self.ignores_case and text.isascii():
+                lower = text.lower()  # fewer spellings to encode
+                text = text if any(t in lower for t in self.special) else lower
             ends = chunk_ends(text, self.bits) if text else []
             cut.append([text[a:b] for a, b in zip([0, *ends], ends)])
         wanted = {c for chunks in cut for c in chunks}
