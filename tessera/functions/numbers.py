@@ -54,15 +54,3 @@ def clean_percent(c: str | Column) -> Column:
     v = F.trim(col(c))
     number = parse_decimal(F.regexp_replace(v, "%", ""), 5, 2)
     return F.when(v != F.lit("N/A"), (number / F.lit(100)).cast("decimal(9,6)"))
-
-
-def truncate_decimal(c: str | Column, digits: int, out_type: str) -> Column:
-    """Cuts toward zero at ``digits`` decimals (not rounded), as ``out_type``."""
-    c = col(c)
-    cut = F.when(c >= 0, F.floor(c, digits)).otherwise(F.ceil(c, digits))
-    return cut.cast(out_type)
-
-
-def round_half_up(c: str | Column, digits: int) -> Column:
-    """Rounds half away from zero (``round``, not banker's ``bround``)."""
-    return F.round(col(c), digits)

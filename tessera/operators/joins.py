@@ -1,4 +1,4 @@
-"""Equi-joins: enrichment, backfill from a parent row, lookups and orphan handling.
+"""Equi-joins: joins with very frequent keys, lookups and orphan handling.
 
 No join here hints a broadcast of a side whose size grows with the data.
 Spark's adaptive execution measures each shuffled side at run time and
@@ -10,8 +10,6 @@ row count is checked first, are broadcast explicitly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,53 +17,25 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_LOOKUP_ROWS = 100_000
 
 
-def enrich(fact: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner join of a fact to a dimension."""
-    return fact.join(dim, on=on, how="inner")
-
-
-def backfill(df: DataFrame, lookup: DataFrame, on: str, column: str, parent_column: str,
-             when: Column | None = None) -> DataFrame:
-    """Fills a missing ``column`` from the parent's ``parent_column``.
-
-    ``lookup`` must hold at most one row per key (the row count of ``df`` is
-    kept) and unmatched rows stay. With ``when``, only rows meeting the
-    condition are filled.
-    """
-    joined = df.join(lookup.select(on, parent_column), on=on, how="left")
-    fill = F.col(parent_column) if when is None else F.when(when, F.col(parent_column))
-    return (joined.withColumn(column, F.coalesce(F.col(column), fill))
-            .drop(parent_column))
-
-
 def checked_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
     """Broadcast hint for a lookup proven small by counting it; else the lookup as is."""
     n = lookup.count()
     return F.broadcast(lookup) if n <= max_rows else lookup
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str,
-                max_broadcast_rows: int = MAX_BROADCAST_LOOKUP_ROWS,
-                hot_share: float = 0.01) -> DataFrame:
-    """Left join of ``rows`` to a lookup holding at most one row per ``key``.
+def spread_join(rows: DataFrame, other: DataFrame, key: str, how: str = "left", parts: int = 32) -> DataFrame:
+    """Join in which a key that very many of ``rows`` hold is shared by ``parts`` tasks.
 
-    A lookup proven small by its row count is broadcast. Otherwise the keys
-    that each hold more than ``hot_share`` of all rows are found with one
-    map-side combined count; there are at most ``1 / hot_share`` of them, so
-    their lookup rows are broadcast to the hot rows, and only the other rows
-    take the shuffled join. No task then receives a hot key's rows whole,
-    whatever adaptive execution decides. Row count and multiplicity are kept.
+    Each row of ``other`` is repeated once for every part, and each of ``rows``
+    meets one of the repeats, chosen by a hash of its values. ``other`` should
+    have few rows per key. The result is that of a plain ``left`` or ``inner``
+    join; where ``other`` turns out small, Spark broadcasts it instead.
     """
-    if lookup.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(lookup), on=key, how="left")
-    total = rows.count()
-    hot = (rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .filter(F.col("_n") > F.lit(total * hot_share)).select(key))
-    hot = F.broadcast(hot)
-    hot_lookup = F.broadcast(lookup.join(hot, on=key, how="left_semi"))
-    hot_rows = rows.join(hot, on=key, how="left_semi").join(hot_lookup, on=key, how="left")
-    cold_rows = rows.join(hot, on=key, how="left_anti").join(lookup, on=key, how="left")
-    return hot_rows.unionByName(cold_rows)
+    if how not in ("left", "inner"):  # others would return the repeats themselves
+        raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int")
+    repeats = other.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn("_part", part).join(repeats, on=[key, "_part"], how=how).drop("_part")
 
 
 def translate_values(df: DataFrame, lookup: DataFrame, column: str, lookup_key: str,

@@ -8,10 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    return df.orderBy(*order)
-
-
 def preview(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
     """First ``n`` rows; pass an order for a repeatable answer."""
     return (df.orderBy(*order) if order else df).limit(n)

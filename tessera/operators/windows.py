@@ -28,22 +28,6 @@ def top_ranks_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
     return df.withColumn(rank_name, F.dense_rank().over(w)).filter(F.col(rank_name) <= n)
 
 
-def compare_to_group(df: DataFrame, keys: Sequence[str], value: str,
-                     mean_name: str = "group_mean") -> DataFrame:
-    """Adds each row's group mean of ``value``.
-
-    The mean is a (map-side combined) aggregate joined back on the NULL-safe
-    group key, so a group holding most rows never sits in one window task.
-    """
-    means = df.groupBy(*keys).agg(F.avg(value).alias(mean_name))
-    renamed = means.select(*[F.col(k).alias(f"_g_{k}") for k in keys], mean_name)
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
-        cond = c if cond is None else cond & c
-    return df.join(renamed, cond, "left").drop(*[f"_g_{k}" for k in keys])
-
-
 def running_total(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """Cumulative sum in ``order``, rows of equal order value sharing one total.
 
@@ -53,9 +37,3 @@ def running_total(df: DataFrame, order: str, value: str, name: str) -> DataFrame
     w = Window.orderBy(F.col(order).asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     return df.withColumn(name, F.sum(value).over(w))
-
-
-def keep_repeated(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row of keys that occur twice or more (semi join to the repeated keys)."""
-    rep = df.groupBy(*keys).count().filter(F.col("count") > 1).drop("count")
-    return df.join(rep, on=list(keys), how="left_semi")

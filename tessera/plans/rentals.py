@@ -22,11 +22,11 @@ from tessera.functions.numbers import (
     parse_decimal,
     parse_double,
     parse_unsigned,
-    truncate_decimal,
 )
 from tessera.functions.text import blank_to_null, contains_any, label_flag, null_if_blank_keep, truncate_text
-from tessera.operators.filters import filter_year, numeric_id
-from tessera.operators.joins import lookup_join
+from tessera.operators.aggregates import duplicate_keys
+from tessera.operators.filters import filter_year, keep_numeric_ids, numeric_id
+from tessera.operators.joins import spread_join
 from tessera.operators.ordering import competition_rank, top_k
 from tessera.operators.windows import top_n_per_group
 from tessera.session import prepare
@@ -502,7 +502,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     'Yes'/'No', rates fractions, money decimal(10,2), dates and counts typed;
     a value that does not parse becomes NULL.
     """
-    return raw.filter(numeric_id("id")).select(
+    return keep_numeric_ids(raw, "id").select(
         *[clean_value(s).alias(s.name) for s in LISTING_SPEC])
 
 
@@ -521,6 +521,17 @@ def latest_listing_rows(listings_clean: DataFrame, attrs: Sequence[str] = ()) ->
                     *[F.col(f"_best.{a}").alias(a) for a in attrs]))
 
 
+def type_calendar(raw: DataFrame) -> DataFrame:
+    """The calendar typed on its own: one row per raw row, own prices only, so
+    missing prices stay visible before any listings are loaded."""
+    return raw.select(
+        "listing_id", parse_iso_date("date").alias("date"),
+        F.when(F.col("available").isin("t", "T"), F.lit("Available")).otherwise(F.lit("Booked")).alias("available"),
+        clean_money("price").alias("price"), clean_money("adjusted_price").alias("adjusted_price"),
+        F.col("minimum_nights").cast("bigint").alias("minimum_nights"),
+        F.col("maximum_nights").cast("bigint").alias("maximum_nights"))
+
+
 def clean_calendar(raw: DataFrame, listings_clean: DataFrame,
                    fill_only_available: bool = False) -> DataFrame:
     """Types the calendar, labels nights, and fills a missing night price.
@@ -528,24 +539,12 @@ def clean_calendar(raw: DataFrame, listings_clean: DataFrame,
     One output row per raw row. ``available`` is 'Available' for a raw 't' or
     'T' and 'Booked' otherwise (NULL included). A blank or unparsable night
     price takes the listing's fallback price (see :func:`latest_listing_rows`);
-    with ``fill_only_available`` only available nights are filled. A listing
-    holding a large share of all nights is joined to its fallback price by
-    broadcast, apart from the shuffled join of the other nights.
+    with ``fill_only_available`` only available nights are filled. The nights of
+    a listing that holds a large share of them are joined in several tasks.
     """
     fallback = latest_listing_rows(listings_clean).withColumnRenamed("price", "_fallback")
-    nights = raw.select(
-        F.col("listing_id"),
-        parse_iso_date("date").alias("date"),
-        F.when(F.col("available").isin("t", "T"), F.lit("Available"))
-         .otherwise(F.lit("Booked")).alias("available"),
-        clean_money("price").alias("_own"),
-        F.col("minimum_nights").cast("bigint").alias("minimum_nights"),
-        F.col("maximum_nights").cast("bigint").alias("maximum_nights"),
-    )
-    if raw.isStreaming:
-        joined = nights.join(fallback, on="listing_id", how="left")
-    else:
-        joined = lookup_join(nights, fallback, "listing_id")
+    nights = type_calendar(raw).withColumnRenamed("price", "_own").drop("adjusted_price")
+    joined = spread_join(nights, fallback, "listing_id")
     fill = F.col("_fallback")
     if fill_only_available:
         fill = F.when(F.col("available") == "Available", fill)
@@ -554,6 +553,24 @@ def clean_calendar(raw: DataFrame, listings_clean: DataFrame,
                          "minimum_nights", "maximum_nights")
 
 
+def month_totals(calendar: DataFrame, listings_clean: DataFrame) -> DataFrame:
+    """The calendar by listing, month and availability: ``nights`` and the sum of their prices.
+
+    ``date`` is the first day of the month. Nights without a price count at the
+    listing's fallback price, as in :func:`clean_calendar`, but are valued
+    together after they are counted, so no single night takes part in a join.
+    ``price`` is NULL if no night of the group has one.
+    """
+    groups = calendar.groupBy("listing_id", F.trunc("date", "month").alias("date"), "available").agg(
+        F.count(F.lit(1)).alias("nights"), F.sum("price").alias("_own"),
+        F.count_if(F.col("price").isNull()).alias("_unpriced"))
+    fallback = latest_listing_rows(listings_clean).withColumnRenamed("price", "_fallback")
+    filled = F.when(F.col("_unpriced") > 0, F.col("_unpriced").cast("decimal(18,0)") * F.col("_fallback"))
+    return groups.join(fallback, on="listing_id", how="left").select(
+        "listing_id", "date", "available", "nights",
+        F.coalesce(F.col("_own") + filled, F.col("_own"), filled).cast("decimal(20,2)").alias("price"))
+
+
 def clean_guest_reviews(raw: DataFrame) -> DataFrame:
     """Types review dates, trims names, trims comments and keeps their first 1,000 characters."""
     return raw.select(
@@ -611,13 +628,13 @@ def rental_load_rejects(listings_raw: DataFrame, calendar_raw: DataFrame,
 def listing_duplicate_ids(listings_clean: DataFrame) -> DataFrame:
     """Listing ids with two or more clean rows: their row count and distinct rows.
 
-    Identical rows are first collapsed by a group on all columns (NULLs equal),
-    then counted per id, so both steps combine map-side.
+    Repeated ids are found from the id column alone; only their rows are then
+    compared in full (NULLs equal).
     """
-    per_row = listings_clean.groupBy(*LISTING_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
-    per_id = per_row.groupBy("listing_id").agg(
+    repeated = duplicate_keys(listings_clean, ["listing_id"]).select("listing_id")
+    per_row = listings_clean.join(repeated, on="listing_id", how="left_semi").groupBy(*LISTING_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
+    return per_row.groupBy("listing_id").agg(
         F.sum("_k").cast("bigint").alias("n"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
-    return per_id.filter(F.col("n") >= 2)
 
 
 def merge_listing_snapshots(listings_clean: DataFrame, current: DataFrame | None = None) -> DataFrame:
@@ -725,9 +742,10 @@ def approx_area_price_quantiles(listings_clean: DataFrame, accuracy: int = 10_00
 # Analyses over the clean calendar
 # --------------------------------------------------------------------------
 
-def booked_revenue_by_month(calendar_clean: DataFrame) -> DataFrame:
-    """Sum of night prices of booked nights per 'Month, yyyy'."""
-    return (calendar_clean.filter(F.col("available") == "Booked")
+def booked_revenue_by_month(nights: DataFrame) -> DataFrame:
+    """Sum of night prices of booked nights per 'Month, yyyy', from the clean
+    calendar or its :func:`month_totals`."""
+    return (nights.filter(F.col("available") == "Booked")
             .groupBy(month_name_label("date").alias("month_of_year"))
             .agg(F.sum("price").cast("decimal(20,2)").alias("revenue"))
             .select(F.lit("Booked").alias("available"), "revenue", "month_of_year"))
@@ -737,17 +755,6 @@ PERFORMANCE_ATTRS = ("neighbourhood", "property_type", "bedrooms", "minimum_nigh
                      "host_is_superhost")
 
 
-def type_calendar(raw: DataFrame) -> DataFrame:
-    """The calendar typed on its own: one row per raw row, own prices only, so
-    missing prices stay visible before any listings are loaded."""
-    return raw.select(
-        "listing_id", parse_iso_date("date").alias("date"),
-        F.when(F.col("available").isin("t", "T"), F.lit("Available")).otherwise(F.lit("Booked")).alias("available"),
-        clean_money("price").alias("price"), clean_money("adjusted_price").alias("adjusted_price"),
-        F.col("minimum_nights").cast("bigint").alias("minimum_nights"),
-        F.col("maximum_nights").cast("bigint").alias("maximum_nights"))
-
-
 def host_portfolio(performance: DataFrame, listings_clean: DataFrame) -> DataFrame:
     """Per host: listings, areas, mean rating, booked revenue and occupancy. Each
     listing counts once, by its latest clean row, also without nights."""
@@ -760,14 +767,14 @@ def host_portfolio(performance: DataFrame, listings_clean: DataFrame) -> DataFra
         F.try_divide(F.sum("booked_nights"), F.sum("nights")).cast("double").alias("occupancy")))
 
 
-def listing_performance(calendar_clean: DataFrame, listings_clean: DataFrame) -> DataFrame:
-    """Per listing over the calendar: nights, booked nights, booked revenue, occupancy,
-    and attributes of its latest clean row (NULL without one)."""
+def listing_performance(months: DataFrame, listings_clean: DataFrame) -> DataFrame:
+    """Per listing, from :func:`month_totals`: nights, booked nights, booked revenue,
+    occupancy, and attributes of its latest clean row (NULL without one)."""
     booked = F.col("available") == "Booked"
-    per_listing = (calendar_clean.filter(F.col("date").isNotNull())
+    per_listing = (months.filter(F.col("date").isNotNull())
                    .groupBy("listing_id").agg(
-                       F.count(F.lit(1)).alias("nights"),
-                       F.count_if(booked).alias("booked_nights"),
+                       F.sum("nights").alias("nights"),
+                       F.sum(F.when(booked, F.col("nights")).otherwise(0)).alias("booked_nights"),
                        F.coalesce(F.sum(F.when(booked, F.col("price"))),
                                   F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)").alias("revenue")))
     attrs = latest_listing_rows(listings_clean, PERFORMANCE_ATTRS).withColumnRenamed("price", "list_price")
@@ -789,15 +796,15 @@ def top_revenue_areas(performance: DataFrame, k: int = 10) -> DataFrame:
                       F.col("revenue_rank").cast("int"))
 
 
-def revenue_vs_unsold(calendar_clean: DataFrame) -> DataFrame:
-    """Per month: nights, booked nights, value booked, value left available, occupancy."""
+def revenue_vs_unsold(months: DataFrame) -> DataFrame:
+    """Per month, from :func:`month_totals`: nights, booked nights, value booked, value left available, occupancy."""
     booked = F.col("available") == "Booked"
     avail = F.col("available") == "Available"
     zero = F.lit(0).cast("decimal(20,2)")
-    return (calendar_clean.filter(F.col("date").isNotNull())
+    return (months.filter(F.col("date").isNotNull())
             .groupBy(year_month("date").alias("month")).agg(
-                F.count(F.lit(1)).alias("nights"),
-                F.count_if(booked).alias("booked_nights"),
+                F.sum("nights").alias("nights"),
+                F.sum(F.when(booked, F.col("nights")).otherwise(0)).alias("booked_nights"),
                 F.coalesce(F.sum(F.when(booked, F.col("price"))), zero).cast("decimal(20,2)").alias("booked_value"),
                 F.coalesce(F.sum(F.when(avail, F.col("price"))), zero).cast("decimal(20,2)").alias("unsold_value"))
             .withColumn("occupancy", (F.col("booked_nights") / F.col("nights")).cast("double")))
@@ -866,7 +873,7 @@ def complaint_reviews(reviews_clean: DataFrame, listings_clean: DataFrame,
     hits = reviews_clean.filter(contains_any("comments", words)).select(
         "listing_id", "review_id", "comments")
     lst = listings_clean.select("listing_id", "host_id", "host_name", "listing_name")
-    return hits.join(lst, on="listing_id", how="inner").select(
+    return spread_join(hits, lst, "listing_id", how="inner").select(
         "listing_id", "host_id", "host_name", "listing_name", "review_id", "comments")
 
 
@@ -876,15 +883,19 @@ def reviewer_cohort(reviews_clean: DataFrame, year: int = 2024) -> DataFrame:
         "reviewer_id", "reviewer_name").distinct()
 
 
-def rental_reviews_by_area_month(reviews_clean: DataFrame, snapshots: DataFrame,
+def rental_reviews_by_area_month(reviews_clean: DataFrame, listings_clean: DataFrame,
                                  words: Sequence[str] = COMPLAINT_WORDS) -> DataFrame:
-    """Reviews and complaint share per area and month (one listing row per id)."""
-    rows = (reviews_clean.filter(F.col("review_date").isNotNull())
-            .select("listing_id", "review_date", "comments")
-            .join(snapshots.select("listing_id", "neighbourhood"), on="listing_id", how="inner"))
+    """Reviews and complaint share per area and month, by each listing's newest scrape.
+
+    Reviews are counted per listing and month before they meet their area.
+    """
     hit = F.coalesce(contains_any("comments", words), F.lit(False))
-    return (rows.groupBy("neighbourhood", year_month("review_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("reviews"), F.count_if(hit).alias("complaints"))
+    counts = (reviews_clean.filter(F.col("review_date").isNotNull())
+              .groupBy("listing_id", year_month("review_date").alias("month")).agg(
+                  F.count(F.lit(1)).alias("reviews"), F.count_if(hit).alias("complaints")))
+    areas = latest_listing_rows(listings_clean, ["neighbourhood"]).drop("price")
+    return (counts.join(areas, on="listing_id", how="inner").groupBy("neighbourhood", "month").agg(
+        F.sum("reviews").alias("reviews"), F.sum("complaints").alias("complaints"))
         .withColumn("complaint_share", (F.col("complaints") / F.col("reviews")).cast("double")))
 
 
@@ -909,6 +920,10 @@ def _calendar(spark: SparkSession, raw_dir: str, fill_only_available: bool = Fal
                           _listings(spark, raw_dir), fill_only_available)
 
 
+def _months(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return month_totals(type_calendar(read_raw(spark, raw_dir, "listing_calendar")), _listings(spark, raw_dir))
+
+
 def _reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
     return clean_guest_reviews(read_raw(spark, raw_dir, "guest_reviews"))
 
@@ -1001,7 +1016,7 @@ def run_approx_area_price_quantiles(spark: SparkSession, raw_dir: str) -> DataFr
 
 def run_booked_revenue_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     prepare(spark)
-    return booked_revenue_by_month(_calendar(spark, raw_dir))
+    return booked_revenue_by_month(_months(spark, raw_dir))
 
 
 def run_calendar_flag_price_combinations(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -1010,7 +1025,7 @@ def run_calendar_flag_price_combinations(spark: SparkSession, raw_dir: str) -> D
 
 def run_listing_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     prepare(spark)
-    return listing_performance(_calendar(spark, raw_dir), _listings(spark, raw_dir))
+    return listing_performance(_months(spark, raw_dir), _listings(spark, raw_dir))
 
 
 def run_top_revenue_areas(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -1019,7 +1034,7 @@ def run_top_revenue_areas(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_revenue_vs_unsold(spark: SparkSession, raw_dir: str) -> DataFrame:
     prepare(spark)
-    return revenue_vs_unsold(_calendar(spark, raw_dir))
+    return revenue_vs_unsold(_months(spark, raw_dir))
 
 
 def run_revenue_by_property_type(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -1051,8 +1066,7 @@ def run_reviewer_cohort(spark: SparkSession, raw_dir: str, year: int = 2024) ->
 
 
 def run_rental_reviews_by_area_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return rental_reviews_by_area_month(_reviews(spark, raw_dir),
-                                        merge_listing_snapshots(_listings(spark, raw_dir)))
+    return rental_reviews_by_area_month(_reviews(spark, raw_dir), _listings(spark, raw_dir))
 
 
 def run_approx_distinct_reviewers_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -1117,12 +1131,13 @@ def run_rental_dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame
     listings = replace_table(store, "listings_clean", _listings(spark, raw_dir))
     calendar = replace_table(store, "calendar_clean",
                              clean_calendar(read_raw(spark, raw_dir, "listing_calendar"), listings))
-    perf = replace_table(store, "listing_performance", listing_performance(calendar, listings))
+    months = replace_table(store, "calendar_months", month_totals(calendar, listings))
+    perf = replace_table(store, "listing_performance", listing_performance(months, listings))
     outputs = {
         "listing_performance": perf,
         "top_revenue_areas": top_revenue_areas(perf),
         "top_price_areas": top_price_areas(listings),
-        "revenue_vs_unsold": revenue_vs_unsold(calendar),
+        "revenue_vs_unsold": revenue_vs_unsold(months),
         "revenue_by_property_type": revenue_by_property_type(perf),
         "revenue_by_bedrooms": revenue_by_bedrooms(perf),
         "rental_term_comparison": rental_term_comparison(perf),

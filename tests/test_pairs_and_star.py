@@ -92,19 +92,18 @@ def test_star_audit_finds_no_violation_after_pruning(spark, sf0001):
     assert foreign == 0
 
 
-def test_lookup_join_splits_hot_keys_without_changing_rows(spark):
-    from tessera.operators.joins import lookup_join
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_spread_join_equals_a_plain_join(spark, how):
+    from tessera.operators.joins import spread_join
     # One key holds most rows; a NULL key and a key without a lookup row are kept.
     rows = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (3, 0), (None, 0)],
                                  "k int, v int")
-    lookup = spark.createDataFrame([(1, "a"), (2, "b")], "k int, name string")
+    lookup = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "k int, name string")
 
     def bag(df):
         return collections.Counter(tuple(r) for r in df.select("k", "v", "name").collect())
 
-    plain = bag(rows.join(lookup, "k", "left"))
-    assert bag(lookup_join(rows, lookup, "k", max_broadcast_rows=0, hot_share=0.1)) == plain
-    assert bag(lookup_join(rows, lookup, "k")) == plain
+    assert bag(spread_join(rows, lookup, "k", how)) == bag(rows.join(lookup, "k", how))
 
 
 def _brute_force_decomposition(rows, dims, labels, levels=3):

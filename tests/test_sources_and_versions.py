@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.functions.dates import parse_iso_date
 from tessera.functions.numbers import parse_unsigned
 from tessera.operators.filters import numeric_id
+from tessera.operators.ordering import preview
 from tessera.plans import marketplace, rentals, retail
 from tessera.sources.readers import read_raw
-from tessera.sources.sinks import TableStore
+from tessera.sources.sinks import TableStore, insert_typed, publish_view
 from tessera.streaming import jobs
 
 
@@ -74,8 +77,20 @@ def test_the_highest_record_version_wins_in_any_batch(spark, sf0001):
 def test_every_host_keeps_its_listings_without_nights(spark, sf0001):
     raw = read_raw(spark, sf0001, "listings")
     clean = rentals.clean_listings(raw)
-    none = rentals.listing_performance(rentals.clean_calendar(
-        read_raw(spark, sf0001, "listing_calendar").limit(0), clean), clean)
+    none = rentals.listing_performance(rentals.month_totals(rentals.type_calendar(
+        read_raw(spark, sf0001, "listing_calendar").limit(0)), clean), clean)
     hosts = rentals.host_portfolio(none, clean).collect()
     assert sum(h["listings"] for h in hosts) == clean.select("listing_id").distinct().count()
     assert all(h["booked_revenue"] == 0 and h["occupancy"] is None for h in hosts)
+
+
+def test_rows_are_added_to_a_declared_table(spark):
+    store, name = TableStore(spark), f"contacts_{uuid.uuid4().hex}"
+    schema = StructType([StructField("id", LongType()), StructField("name", StringType())])
+    insert_typed(store, name, spark.createDataFrame([(1, "Ann")], "id int, name string"), schema)
+    # columns are matched by name and cast to the declared types
+    found = insert_typed(store, name, spark.createDataFrame([("Bob", 2)], "name string, id int"), schema)
+    assert found.schema == schema == store.read(name).schema
+    assert sorted(map(tuple, found.collect())) == [(1, "Ann"), (2, "Bob")]
+    publish_view(found, name)
+    assert [r["id"] for r in preview(spark.table(name), 1, [F.col("id").desc()]).collect()] == [2]
