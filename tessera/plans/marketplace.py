@@ -527,6 +527,18 @@ def pruned_star(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return prune(build_star(spark, raw_dir))
 
 
+def stored_star_keys(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The pruned star reduced to its key columns and seller states, with the facts
+    computed once and kept: enough to follow or check relations, without prices or texts."""
+    keys = {t: [*k, *(r.child_column for r in RELATIONS if r.child == t and r.child_column not in k)]
+            for t, k in PRIMARY_KEYS.items()}
+    keys["dim_sellers"].append("seller_state")
+    star = {t: df.select(*keys[t]) for t, df in build_star(spark, raw_dir).items()}
+    for fact in FACTS:  # each is pruned against the parents already kept
+        star[fact] = materialize(prune_star(star, [r for r in RELATIONS if r.child == fact], [fact])[fact])
+    return star
+
+
 def count_star_orphans(star: dict[str, DataFrame]) -> DataFrame:
     """Per relation, child rows whose key equals no parent key (NULL keys count)."""
     return count_relation_orphans(star, RELATIONS)
@@ -1002,12 +1014,9 @@ def run_prune_star_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def run_audit_star_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Audits the pruned star; the pruned facts are computed once and kept, so the
-    thirteen checks read them instead of each repeating the pruning joins."""
+    """Primary- and foreign-key violations of the pruned star."""
     prepare(spark)
-    star = pruned_star(spark, raw_dir)
-    star = {n: materialize(df) if n in FACTS else df for n, df in star.items()}
-    return audit_star_keys(spark, star)
+    return audit_star_keys(spark, stored_star_keys(spark, raw_dir))
 
 
 def run_marketplace_star_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -1083,7 +1092,8 @@ def run_decompose_metric(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def run_cross_filter(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return cross_filter(pruned_star(spark, raw_dir))
+    prepare(spark)
+    return cross_filter(stored_star_keys(spark, raw_dir))
 
 
 def run_category_pivot(spark: SparkSession, raw_dir: str) -> DataFrame:
