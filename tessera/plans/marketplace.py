@@ -991,13 +991,13 @@ def _store_star(spark: SparkSession, raw_dir: str) -> tuple[dict[str, DataFrame]
     """Writes the built tables, then the pruned facts read back from storage.
 
     Returns the stored unpruned tables, the stored pruned star (dimensions
-    plus pruned facts) and the before/after row counts of the facts. The
-    pruned facts replace the unpruned ones as newer versions of the same
-    tables; each is a new committed version, so a restarted run publishes
-    whole tables only.
+    plus pruned facts) and the before/after row counts of the facts. Unpruned
+    facts are stored as ``staged_<fact>``, so a run that stops in between never
+    shows orphans under a fact's own name.
     """
     store = TableStore(spark)
-    built = {n: replace_table(store, n, df) for n, df in build_star(spark, raw_dir).items()}
+    built = {n: replace_table(store, f"staged_{n}" if n in FACTS else n, df)
+             for n, df in build_star(spark, raw_dir).items()}
     pruned = prune(built)
     stored = dict(built)
     for n in FACTS:

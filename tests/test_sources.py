@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.sources.readers import load_csv_folder, load_quoted_csv
+from tessera.sources.readers import load_csv, load_csv_folder, load_quoted_csv
 from tessera.sources.schemas import SHOP_EXPORT_HEADERS, text_schema
 from tessera.sources.sinks import TableStore, replace_table
 
@@ -29,6 +29,13 @@ def test_quoted_csv_keeps_commas_quotes_and_line_breaks(spark):
     assert [tuple(r) for r in rows] == [("1", 'x, "y"\nz', "")]
 
 
+def test_csv_is_loaded_by_position_with_backslash_escapes(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = _write(folder, "t.csv", 'x,y,z\n1,"say \\"hi\\", twice",\n2,b,c\n')  # made-up rows
+    rows = load_csv(spark, path, text_schema(["a", "b", "c"])).orderBy("a").collect()
+    assert [tuple(r) for r in rows] == [("1", 'say "hi", twice', ""), ("2", "b", "c")]
+
+
 def test_export_folder_matches_columns_by_header(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     header = "Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Address\n"
