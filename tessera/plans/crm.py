@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import parse_any_date
-from tessera.functions.numbers import clean_money, parse_integer
+from tessera.functions.dates import parse_any_date, parse_day_month_year
+from tessera.functions.numbers import clean_money, parse_integer, parse_unsigned
 from tessera.functions.text import capitalize_first, fill_missing, recode, split_city_state
 from tessera.operators.aggregates import distinct_rows, duplicate_keys
 from tessera.operators.filters import filter_like
 from tessera.operators.quality import check_primary_keys
-from tessera.sources.schemas import CLIENTS
+from tessera.sources.readers import read_raw
+from tessera.sources.schemas import CLIENTS, CONTACTS
 from tessera.sources.sinks import TableStore, replace_table
 
 # Gender spellings seen in the export, compared lower-cased; anything else is 'Unknown'.
@@ -77,3 +78,73 @@ def run_clean_clients(spark: SparkSession, raw: DataFrame) -> DataFrame:
     clean = replace_table(store, "clients_cleaned", clean_clients(raw.to(CLIENTS)))
     replace_table(store, "clients_key_audit", client_key_violations(clean))
     return clean
+
+
+# --------------------------------------------------------------------------
+# The whole contact run, from a raw folder to the contact list
+# --------------------------------------------------------------------------
+
+def clean_contacts(raw: DataFrame) -> DataFrame:
+    """Typed contacts, with rows that are equal after cleaning kept once.
+
+    Unlike :func:`clean_clients`, blanks stay blank except in ``last_name``,
+    ``gender`` and ``email``, salaries may have thousands commas, and only
+    'd.M.yyyy' is a date. An id that isn't a number is NULL, with its text in
+    ``rejected_id``.
+    """
+    city, state = split_city_state("full_address")
+    number = parse_unsigned("id", trim=False)
+    return distinct_rows(raw.select(
+        number.alias("id"), capitalize_first("first_name").alias("first_name"),
+        fill_missing("last_name", "Unknown").alias("last_name"),
+        recode("gender", GENDER_CODES, "Unknown").alias("gender"),
+        fill_missing("email", "No Email").alias("email"), clean_money("salary").alias("salary"),
+        city.alias("city"), state.alias("state"), parse_day_month_year("join_date").alias("join_date"),
+        F.when(number.isNull(), F.col("id")).alias("rejected_id")))
+
+
+def split_by_unique_id(contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The contacts that alone hold their id, and all others: those whose ids have
+    contradicting rows, and those without a valid id."""
+    per_id = contacts.groupBy("id").agg(
+        F.count(F.lit(1)).alias("held"), F.any_value(F.struct(*CLEAN_CLIENT_COLUMNS[1:])).alias("only"))
+    unique = per_id.filter(F.col("id").isNotNull() & (F.col("held") == 1)).select("id", "only.*")
+    return unique, contacts.join(unique.select("id"), "id", "left_anti")
+
+
+def run_crm_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleans the raw contacts and stores the clients under their unique ids.
+
+    Also stored: ``contact_duplicate_ids`` (raw ids seen more than once),
+    ``contacts_set_aside`` (contradicting rows and invalid ids) and
+    ``contact_list`` (clients that can be mailed, newest first). Each run
+    replaces these tables, so a rerun doubles no client.
+    """
+    store = TableStore(spark)
+    raw = read_raw(spark, raw_dir, "crm_contacts")
+    replace_table(store, "contact_duplicate_ids", client_duplicate_ids(raw))
+    unique, aside = split_by_unique_id(replace_table(store, "contacts_cleaned", clean_contacts(raw)))
+    replace_table(store, "contacts_set_aside", aside)
+    clients = replace_table(store, "contacts", unique.to(CONTACTS))
+    replace_table(store, "contact_list", contactable_clients(clients))
+    return clients
+
+
+CRM_REFRESH_SQL = r"""
+WITH cleaned AS (
+    SELECT DISTINCT
+        CASE WHEN regexp_full_match(id, '[0-9]+') THEN TRY_CAST(id AS BIGINT) END AS id,
+        upper(substr(first_name, 1, 1)) || lower(substr(first_name, 2)) AS first_name,
+        coalesce(nullif(last_name, ''), 'Unknown') AS last_name,
+        CASE WHEN lower(gender) IN ('male', 'm') THEN 'Male'
+             WHEN lower(gender) IN ('female', 'fem', 'f') THEN 'Female' ELSE 'Unknown' END AS gender,
+        coalesce(nullif(email, ''), 'No Email') AS email,
+        TRY_CAST(replace(replace(salary, '$', ''), ',', '') AS DECIMAL(10, 2)) AS salary,
+        trim(split_part(full_address, ',', 1)) AS city,
+        trim(right(full_address, 2)) AS state,
+        CAST(try_strptime(CASE WHEN regexp_full_match(join_date, '\d{1,2}\.\d{1,2}\.\d{4}')
+                               THEN join_date END, '%d.%m.%Y') AS DATE) AS join_date
+    FROM crm_contacts
+)
+SELECT * FROM cleaned WHERE id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY id) = 1
+"""

@@ -8,6 +8,8 @@ counts of the rental calendar and reviews, the line number of a shop export).
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -125,6 +127,16 @@ CLIENTS = text_schema([
     "id", "first_name", "last_name", "gender", "email", "salary", "full_address", "join_date",
 ])
 
+# Clients under a unique id, as stored by the contact run.
+CONTACTS = StructType([
+    StructField("id", LongType(), True),
+    *[StructField(n, StringType(), True) for n in ("first_name", "last_name", "gender", "email")],
+    StructField("salary", DecimalType(10, 2), True),
+    StructField("city", StringType(), True),
+    StructField("state", StringType(), True),
+    StructField("join_date", DateType(), True),
+])
+
 # Other tables of a raw folder: customers, nations, suppliers and events.
 CUSTOMER = StructType([
     StructField("c_custkey", LongType(), True),
@@ -172,4 +184,5 @@ RAW_TABLES: dict[str, StructType] = {
     "nation": NATION,
     "supplier": SUPPLIER,
     "events": EVENTS,
+    "crm_contacts": CLIENTS,
 }

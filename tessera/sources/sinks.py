@@ -77,6 +77,11 @@ class TableStore:
         (self.spark.createDataFrame([(name, version, path)], _COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self._log(name)))
 
+    def point_to(self, name: str, path: str) -> None:
+        """Makes ``path``, a folder that a stream appends to, the table ``name``."""
+        if self.latest_path(name) != path:
+            self.commit(name, self.new_version(), path)
+
     def latest_path(self, name: str) -> str | None:
         """Path of the newest committed version of ``name``, or None."""
         log = read_if_written(self.spark, self._log(name), _COMMIT_SCHEMA)

@@ -175,3 +175,16 @@ def test_months_merge_across_years_and_hours_count_lines(spark):
     sales = retail.clean_shop_lines(raw)
     assert [(r["month"], r["quantity_ordered"]) for r in retail.sales_by_month(sales).collect()] == [(1, 3)]
     assert [tuple(r) for r in retail.orders_by_hour(sales).collect()] == [(11, 3)]
+
+
+def test_contacts_with_contradicting_or_invalid_ids_are_set_aside(spark):
+    # Made-up contacts: 1 is repeated in another spelling, 2 has two salaries, "x" and "3\n" are no ids.
+    rows = [("1", "aNN", "", "M", None, "$1,000.00", "Rye, NY", "1.2.2020"),
+            ("01", "Ann", None, "male", "", "1000", "Rye, NY", "01.02.2020"),
+            ("2", None, "B", None, "b@x", "$5", " Rye , NY ", "2020-02-01"),
+            ("2", None, "B", None, "b@x", "$6", " Rye , NY ", "2020-02-01"),
+            ("x", None, None, None, None, None, None, None), ("3\n", None, None, None, None, None, None, None)]
+    unique, aside = crm.split_by_unique_id(crm.clean_contacts(spark.createDataFrame(rows, CLIENTS)))
+    assert [tuple(r) for r in unique.collect()] == [
+        (1, "Ann", "Unknown", "Male", "No Email", Decimal("1000.00"), "Rye", "NY", dt.date(2020, 2, 1))]
+    assert sorted((r["id"] or 0, r["rejected_id"] or "") for r in aside.collect()) == [(0, "3\n"), (0, "x"), (2, ""), (2, "")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import marketplace, profiling, rentals, retail
+from tessera.plans import crm, marketplace, profiling, rentals, retail
 from tests.conftest import assert_same_rows, duck_over, table_folders
 
 CASES = [
@@ -80,6 +80,7 @@ CASES = [
     ("rfm_segments", marketplace.run_rfm_segments, marketplace.RFM_SEGMENTS_SQL),
     ("late_routes", marketplace.run_late_routes, marketplace.LATE_ROUTES_SQL),
     ("sales_kpis", marketplace.run_sales_kpis, marketplace.SALES_KPIS_SQL),
+    ("crm_refresh", crm.run_crm_refresh, crm.CRM_REFRESH_SQL),
 ]
 
 
