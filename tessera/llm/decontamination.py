@@ -11,55 +11,77 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import repeat
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.common import stored
+
 WORD = re.compile(r"\w+")
 LEAST_MATCH = 5              # words in the shortest run that counts
 COVERAGE = 0.5
 TESTS_BYTES = 16 << 20       # test passages held by a task at a time
-BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so its powers never vanish modulo 2**64
+BASE = 0x9E3779B97F4A7C15    # odd, so it has an inverse modulo 2**64
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Karp-Rabin hashes of all runs of ``length`` words, modulo 2**64."""
+    """Karp-Rabin hashes of all runs of ``length`` words, modulo 2**64.
+
+    A run's hash is the difference of two running sums, so it costs the same for
+    every length.
+    """
     if len(words) < length:
         return np.empty(0, "uint64")
-    out = words[:len(words) - length + 1].copy()
-    for i in range(1, length):
-        out = out * BASE + words[i:len(words) - length + 1 + i]
-    return out
+    powers, inverses = (np.cumprod(np.full(len(words), b, "uint64")) for b in (BASE, INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(words * powers))
+    return (sums[length:] - sums[:-length]) * inverses[:len(words) - length + 1]
+
+
+def _open_runs(words: np.ndarray, free: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the runs of ``length`` words none of which is marked."""
+    held = np.append(0, np.cumsum(free))
+    starts = np.flatnonzero(held[length:] - held[:-length] == length)
+    return starts, run_hashes(words, length)[starts]
 
 
 def tile(test: np.ndarray, document: np.ndarray, least: int = LEAST_MATCH) -> list[tuple[int, int, int]]:
     """Greedy string tiling: (start in test, start in document, length) of common
     runs of at least ``least`` words that don't overlap, the longest first."""
     free_test, free_document = np.ones(len(test), bool), np.ones(len(document), bool)
-    tiles, length = [], len(test)
-    while length >= least:
-        places = defaultdict(list)
-        open_runs = lambda free: np.flatnonzero(np.convolve(free, np.ones(length, int), "valid") == length)
-        hashes = run_hashes(test, length)
-        for at in open_runs(free_test):
-            places[int(hashes[at])].append(at)
-        hashes, found = run_hashes(document, length), []
-        if len(hashes) and places:
-            wanted = np.fromiter(places, "uint64", len(places))
-            found = [at for at in open_runs(free_document) if hashes[at] in places] \
-                if np.isin(hashes, wanted).any() else []
-        for at in found:
-            for start in places[int(hashes[at])]:
-                if free_test[start:start + length].all() and free_document[at:at + length].all() \
+    tiles, longest = [], min(len(test), len(document))
+
+    def common(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        in_test, in_document = _open_runs(test, free_test, length), _open_runs(document, free_document, length)
+        shared = np.isin(in_document[1], in_test[1])
+        return *in_test, in_document[0][shared], in_document[1][shared]
+
+    while longest >= least:
+        # A common run holds shorter ones, so the longest length is found by halving.
+        length, above = least - 1, longest + 1
+        while above - length > 1:
+            middle = (length + above) // 2
+            length, above = (middle, above) if len(common(middle)[2]) else (length, middle)
+        if length < least:
+            break
+        starts, hashes, places, wanted = common(length)
+        by_hash = defaultdict(list)
+        for start, value in zip(starts.tolist(), hashes.tolist()):
+            by_hash[value].append(start)
+        for at, value in zip(places.tolist(), wanted.tolist()):
+            for start in by_hash[value] if free_document[at:at + length].all() else ():
+                if free_test[start:start + length].all() \
                         and (test[start:start + length] == document[at:at + length]).all():
                     free_test[start:start + length] = free_document[at:at + length] = False
-                    tiles.append((int(start), int(at), length))
+                    tiles.append((start, at, length))
                     break
-        length -= 1
+        longest = length - 1
     return tiles
 
 
@@ -104,6 +126,8 @@ class TestPassages:
             item_id, test = self.passages[passage]
             # Only words in shared runs can be tiled; a 0, which no test holds, parts the stretches.
             inside = np.unique((np.array(starts)[:, None] + np.arange(LEAST_MATCH)).ravel())
+            if len(inside) < coverage * len(test):
+                continue  # too few words to cover that much
             gaps = np.flatnonzero(np.diff(inside) > 1) + 1
             places = np.insert(inside, gaps, -1)
             stretch = np.where(places < 0, np.uint64(0), coded[places])
@@ -114,15 +138,16 @@ class TestPassages:
         return out
 
 
-def _test_blocks(benchmark: DataFrame) -> list[TestPassages]:
-    """The benchmark in blocks of about TESTS_BYTES each; every task gets one
-    block at a time, so a larger benchmark takes more passes, not more memory."""
+def _test_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark in blocks of about TESTS_BYTES each, one at a time, so a
+    larger benchmark takes more passes over the documents, not more memory."""
     rows = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = ceil(size / TESTS_BYTES)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return [TestPassages([(r["item_id"], r["text"]) for r in rows.where(part == b).orderBy("item_id", "text").collect()])
-            for b in range(blocks)]
+    for block in range(blocks):
+        found = rows.where(part == block).orderBy("item_id", "text").collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(TestPassages([(r["item_id"], r["text"]) for r in found]))
 
 
 def find_test_passages(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
@@ -137,13 +162,11 @@ def find_test_passages(docs: DataFrame, benchmark: DataFrame, coverage: float =
     tiles_type = pa.list_(pa.struct([(n, pa.int32()) for n in ("in_passage", "in_document", "words")]))
     out = None
     for tests in _test_blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(tests)
-
-        def search(batches, shared=shared):
+        def search(batches, tests=tests):
             for batch in batches:
                 rows = [(doc_id, *hit) for doc_id, text in zip(batch.column("doc_id").to_pylist(),
                                                                batch.column("text").to_pylist())
-                        for hit in shared.value.found_in(text, coverage)]
+                        for hit in tests.value.found_in(text, coverage)]
                 ids, items, covered, tiles = zip(*rows) if rows else ((),) * 4
                 named = [[{"in_passage": a, "in_document": b, "words": n} for a, b, n in t] for t in tiles]
                 yield pa.RecordBatch.from_arrays(
@@ -162,13 +185,14 @@ SCHEMA = ("doc_id long, item_id long, coverage double, "
 
 def drop_test_passages(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    for tests in _test_blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(tests)
+    for block, tests in enumerate(_test_blocks(benchmark)):
+        if block:
+            docs = stored(docs, "passes")  # else a task would hold all blocks at once
 
-        def keep(batches, shared=shared):
+        def keep(batches, tests=tests):
             for batch in batches:
                 texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-                yield batch.filter(pa.array([not shared.value.found_in(t or "", coverage) for t in texts], pa.bool_()))
+                yield batch.filter(pa.array([not tests.value.found_in(t or "", coverage) for t in texts], pa.bool_()))
 
         docs = docs.mapInArrow(keep, docs.schema)
     return docs

@@ -92,12 +92,12 @@ def train_languages(docs: DataFrame, usable: Column | None = None, per_language:
     ``lang``, those with the smallest hashes of their id, among ``usable`` rows.
     Rows without text or language take no part."""
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    rows = rows if usable is None else rows.where(usable)
+    rows = (rows if usable is None else rows.where(usable)).select("doc_id", "text", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (rows.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+    chosen = (rows.drop("text").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= per_language).select(F.col("doc_id").alias("chosen_id")).distinct())
     sample = (rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"))  # per_language ids a language
-              .select("doc_id", "text", "lang").toPandas().sort_values(["doc_id", "text"]))
+              .drop("chosen_id").toPandas().sort_values(["doc_id", "text"]))
     return fit_languages(sample["text"].tolist(), sample["lang"].tolist())
 
 

@@ -140,6 +140,6 @@ def keep_one_of_each_group(docs: DataFrame, words_per_shingle: int = 3, max_bits
     """The documents without near-duplicates: of each group, the one with the
     smallest id stays, once. Rows without an id can't be grouped and all stay."""
     kept = (near_duplicate_groups(docs, words_per_shingle, max_bits)
-            .where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")))
-    return (docs.join(kept, docs["doc_id"] == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where(docs["doc_id"].isNull())))
+            .where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
+    return docs.where(F.col("doc_id").isNull()).unionByName(
+        docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
