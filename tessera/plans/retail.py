@@ -21,7 +21,7 @@ from tessera.operators.ordering import top_k
 from tessera.session import prepare
 from tessera.sources.readers import read_raw
 from tessera.sources.schemas import SHOP_CONTENT_COLUMNS
-from tessera.sources.sinks import TableStore, replace_table
+from tessera.sources.sinks import TableStore, materialize, replace_table
 
 # Consecutive lines of one export file handled together when pairing products.
 BLOCK_LINES = 256
@@ -214,7 +214,8 @@ def ordered_pair_counts(sales: DataFrame) -> DataFrame:
     within = inner.groupBy(F.col("p.product_a").alias("product_a"),
                            F.col("p.product_b").alias("product_b")).agg(F.count(F.lit(1)).alias("n"))
 
-    counts = lines.groupBy(*key, "product").agg(F.count(F.lit(1)).alias("cnt"))
+    # Read several times below, so computed once.
+    counts = materialize(lines.groupBy(*key, "product").agg(F.count(F.lit(1)).alias("cnt")))
     blocks = counts.select(*key).distinct()
     multi = (blocks.groupBy("order_id").agg(F.count(F.lit(1)).alias("_nb"))
              .filter(F.col("_nb") > 1).select("order_id"))
