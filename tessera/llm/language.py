@@ -120,11 +120,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents in a language the model knows, with all their columns; those
-    that are ``und`` go."""
+    that are ``und`` go. A model that knows no language can't tell them apart, so
+    then every document with a letter stays."""
     def keep(batches):
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-            yield batch.filter(pa.array([lang != UNKNOWN for lang, _ in model.predict([t or "" for t in texts])],
-                                        pa.bool_()))
+            texts = [t or "" for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
+            known = ([lang != UNKNOWN for lang, _ in model.predict(texts)] if model.languages
+                     else [bool(LETTER.search(t)) for t in texts])
+            yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
