@@ -119,6 +119,22 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
                 pairs.select("to", "to").distinct())
 
 
+def _first_id(doc_id: str) -> Column:
+    """Stands for the documents with one fingerprint. Those with an id come
+    before those without, and the fingerprint keeps equal ids apart."""
+    return F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("doc_id"), "fingerprint")
+
+
+def _grouped_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint``, its ``first_id`` and ``component``, the smallest ``first_id``
+    of its near-duplicate group, for every distinct fingerprint."""
+    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
+                     .select("fingerprint", _first_id("least_id").alias("first_id")), "classes")
+    reached = smallest_reachable(near_links(classes, max_bits))
+    return classes.join(reached, F.col("first_id") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "first_id").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest
     document id reachable over links of at most ``max_bits`` differing bits.
@@ -128,10 +144,8 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3, max_bits:
     ``doc_id`` belongs to its group but names it only if all others lack one too.
     """
     prints = stored(document_fingerprints(docs, words_per_shingle), "fingerprints")
-    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "classes")
-    reached = smallest_reachable(near_links(classes, max_bits))
-    groups = classes.join(reached, F.col("first_id") == F.col("node"), "left").select(
-        F.col("fingerprint").alias("class_bits"), F.coalesce("component", "first_id").alias("component_id"))
+    groups = _grouped_fingerprints(prints, max_bits).select(
+        F.col("fingerprint").alias("class_bits"), F.col("component.doc_id").alias("component_id"))
     return (prints.join(stored(groups, "groups"), F.col("fingerprint") == F.col("class_bits"), "left")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
