@@ -41,13 +41,17 @@ def fingerprint(text: str, words_per_shingle: int = 3) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def _fingerprints(texts: pa.Array, words_per_shingle: int) -> pa.Array:
+    bits = [fingerprint(t, words_per_shingle) for t in texts.to_pylist()]
+    return pa.array(np.array(bits, "uint64").view("int64"))
+
+
 def document_fingerprints(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (the 64 bits as a long) of every document."""
     def compute(batches):
         for batch in batches:
-            bits = [fingerprint(t, words_per_shingle) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.array(bits, "uint64").view("int64"))],
+                [batch.column("doc_id"), _fingerprints(batch.column("text"), words_per_shingle)],
                 ["doc_id", "fingerprint"])
 
     return (docs.selectExpr("cast(doc_id as bigint) as doc_id", "coalesce(text, '') as text")
@@ -119,17 +123,18 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
                 pairs.select("to", "to").distinct())
 
 
-def _first_id(doc_id: str) -> Column:
+def _first_id(doc_id: Column, bits: Column) -> Column:
     """Stands for the documents with one fingerprint. Those with an id come
     before those without, and the fingerprint keeps equal ids apart."""
-    return F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("doc_id"), "fingerprint")
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), bits.alias("fingerprint"))
 
 
 def _grouped_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """``fingerprint``, its ``first_id`` and ``component``, the smallest ``first_id``
     of its near-duplicate group, for every distinct fingerprint."""
-    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
-                     .select("fingerprint", _first_id("least_id").alias("first_id")), "classes")
+    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
+    classes = stored(least.select(
+        "fingerprint", _first_id(F.col("least_id"), F.col("fingerprint")).alias("first_id")), "classes")
     reached = smallest_reachable(near_links(classes, max_bits))
     return classes.join(reached, F.col("first_id") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "first_id").alias("component"))
@@ -151,9 +156,18 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3, max_bits:
 
 
 def keep_one_of_each_group(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without near-duplicates: of each group, the one with the
-    smallest id stays, once. Rows without an id can't be grouped and all stay."""
-    kept = (near_duplicate_groups(docs, words_per_shingle, max_bits)
-            .where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
-    return docs.where(F.col("doc_id").isNull()).unionByName(
-        docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    """The documents without near-duplicates: of each group, one with the smallest
+    id stays, or one without id if all lack it. Only near-duplicates go, so
+    different texts under the same id stay."""
+    prints = stored(document_fingerprints(docs, words_per_shingle), "fingerprints")
+    kept = (_grouped_fingerprints(prints, max_bits).where(F.col("first_id") == F.col("component"))
+            .select(F.col("first_id").alias("kept_id")))
+
+    @F.arrow_udf("long")
+    def bits(texts: pa.Array) -> pa.Array:
+        return _fingerprints(texts, words_per_shingle)
+
+    # Copies under one id, or under none, are reduced to one row before they are dealt out.
+    rows = docs.select(F.struct("*").alias("doc"), _first_id(
+        F.col("doc_id").cast("bigint"), bits(F.coalesce("text", F.lit("")))).alias("row_id")).dropDuplicates(["row_id"])
+    return rows.join(kept, F.col("row_id") == F.col("kept_id"), "left_semi").select("doc.*")
