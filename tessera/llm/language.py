@@ -119,9 +119,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents in a language the model knows, with all their columns; those
-    that are ``und`` go. A model that knows no language can't tell them apart, so
-    then every document with a letter stays."""
+    """The documents with a letter, with all their columns; those that are ``und``
+    go. Text in a language the model hasn't learned gets the nearest one and
+    stays, and so does every text with a letter if the model knows no language."""
     def keep(batches):
         for batch in batches:
             texts = [t or "" for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
