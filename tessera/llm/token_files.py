@@ -52,10 +52,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
 
 def read_token_files(spark: SparkSession, path: str, first: int | None = None,
-                     last: int | None = None) -> DataFrame:
-    """The written rows, of documents ``first`` to ``last`` if given; stripes
-    outside that range are skipped by their indexes."""
+                     last: int | None = None, doc_ids: list[int] | None = None) -> DataFrame:
+    """The written rows, of documents ``first`` to ``last`` and of those in
+    ``doc_ids`` if given. Indexes skip stripes outside the range, and Bloom
+    filters those that hold none of the listed documents."""
     rows = spark.read.schema("doc_id long, n_tokens int, tokens array<int>").orc(path)
+    if doc_ids is not None:
+        rows = rows.where(F.col("doc_id").isin(doc_ids))
     if first is not None:
         rows = rows.where(F.col("doc_id") >= first)
     return rows if last is None else rows.where(F.col("doc_id") <= last)
