@@ -19,6 +19,12 @@ def new_folder(spark: SparkSession, kind: str) -> str:
     return f"{storage_root(spark)}/llm/{kind}-{uuid.uuid4().hex}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that :func:`new_folder` named in this run, once nothing reads it any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored(df: DataFrame, kind: str) -> DataFrame:
     """Writes ``df`` once to the shared folder and returns the written rows, so
     later uses neither recompute it nor depend on the machines that made it."""

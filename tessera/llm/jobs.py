@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.chunk_encoding import encode_documents
+from tessera.llm.clustering import cluster_vectors
 from tessera.llm.common import id_fold, new_folder, read_table
 from tessera.llm.decontamination import find_test_passages
+from tessera.llm.importance import draw_like_targets
 from tessera.llm.language import identify_languages, train_languages
+from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicate_groups
 from tessera.llm.quality import score_quality, train_quality
 from tessera.llm.sharding import shard_documents
@@ -99,3 +102,19 @@ def deal_into_shards(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark passages, with the share of each passage found."""
     return find_test_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster, distance and centroid digest of every vector, after five rounds of k-means."""
+    return cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def draw_benchmark_like_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Draws a quarter of the documents, in proportion to their likeness to the benchmark texts."""
+    return draw_like_targets(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def balance_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go into a mix of all sources by weight."""
+    return mix_sources(read_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
