@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.sinks import materialize
+
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
                     rank_name: str = "rank") -> DataFrame:
@@ -37,3 +39,35 @@ def running_total(df: DataFrame, order: str, value: str, name: str) -> DataFrame
     w = Window.orderBy(F.col(order).asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     return df.withColumn(name, F.sum(value).over(w))
+
+
+def prefix_sum(df: DataFrame, order: Sequence[Column | str], value: str, name: str,
+               keys: Sequence[str] = ()) -> DataFrame:
+    """Cumulative sum of ``value`` within ``keys`` in ``order``, the row's own value included.
+
+    Fit for tables and groups of any size: rows are divided into ranges of keys
+    and order, each range sums its own rows, and it starts from the total of
+    the group's earlier ranges. Rows equal in ``order`` follow one another in
+    any order. ``df`` is computed twice (once to find the ranges), so pass
+    stored rows where that is costly.
+    """
+    ranged = materialize(df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy(*keys, "_part").agg(F.sum(value).alias("_total"))  # one row per range and group
+              .select(*keys, "_part", F.sum("_total").over(earlier).alias(value), F.lit(True).alias("_start")))
+    running = (Window.partitionBy(*keys, "_part").orderBy(F.col("_start").desc(), *order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (ranged.withColumn("_start", F.lit(False)).unionByName(starts, allowMissingColumns=True)
+            .withColumn(name, F.sum(value).over(running))
+            .where(~F.col("_start")).drop("_start", "_part"))
+
+
+def running_total_by_value(df: DataFrame, order: Column, value: str, name: str) -> DataFrame:
+    """As :func:`running_total`, for tables of any size.
+
+    Rows of equal ``order`` value share one total, so values are summed first
+    and only distinct ones are brought into order.
+    """
+    per_value = df.groupBy(order.alias("_order")).agg(F.sum(value).alias("_sum"))
+    totals = prefix_sum(per_value, ["_order"], "_sum", name).select("_order", name)
+    return df.join(totals, order.eqNullSafe(F.col("_order")), "left").drop("_order")
