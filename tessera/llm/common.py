@@ -43,13 +43,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
 
     The sample is the labelled ids with the smallest hashes, so it is the same
     on every run and independent of the order of the rows. An id labelled
-    twice takes its larger label; rows without id or label take no part. Its
-    size never exceeds ``limit`` ids, which makes it safe to broadcast.
+    twice takes its larger label, and of texts that share an id the largest is
+    taken; rows without id or label take no part.
     """
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
               .groupBy(F.col("doc_id").alias("chosen_id"))
               .agg(F.max(F.col(label).cast("int")).alias("label"))
               .orderBy(F.xxhash64("chosen_id"), "chosen_id").limit(limit))
     texts = docs.select(F.col("doc_id").alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return (texts.join(F.broadcast(chosen), F.col("text_id") == F.col("chosen_id"))
+    return (texts.join(F.broadcast(chosen), F.col("text_id") == F.col("chosen_id"))  # at most ``limit`` rows
+            .groupBy("text_id").agg(F.max("text").alias("text"), F.max("label").alias("label"))
             .select("text", "label"))

@@ -4,7 +4,8 @@ A document that shares a run of five words with a test passage is compared
 with it: the longest common run is marked in both, then the longest among the
 unmarked words, and so on. The share of the passage's words that end up marked
 is its coverage, which stays high when the parts of a passage are reordered,
-separated or slightly edited.
+separated or slightly edited. A passage of three or four words has to occur as
+it is. In scripts written without spaces every character counts as a word.
 """
 
 from __future__ import annotations
@@ -24,13 +25,24 @@ from pyspark.sql import functions as F
 from tessera.llm.common import stored
 
 WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, Japanese kana and Chinese characters
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+UNSPACED = re.compile(f"[{_UNSPACED}]")
+CHARACTER_OR_WORD = re.compile(f"[{_UNSPACED}]|[^\\W{_UNSPACED}]+")
 LEAST_MATCH = 5              # words in the shortest run that counts
+LEAST_PASSAGE = 3            # words in the shortest passage that is searched
 COVERAGE = 0.5
 TESTS_BYTES = 16 << 20       # test passages held by a task at a time
 BASE = 0x9E3779B97F4A7C15    # odd, so it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
+def words_of(text: str) -> list[str]:
+    text = text.lower()
+    spaced = text.isascii() or not UNSPACED.search(text)
+    return (WORD if spaced else CHARACTER_OR_WORD).findall(text)
+
+
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Karp-Rabin hashes of all runs of ``length`` words, modulo 2**64.
 
@@ -94,25 +106,36 @@ class TestPassages:
         numbers = np.random.default_rng(0)
         self.words: dict[str, int] = {}
         self.passages, self.seeds = [], defaultdict(set)
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in passages:
-            words = WORD.findall(text.lower())
-            if len(words) < LEAST_MATCH:
+            words = words_of(text)
+            if len(words) < LEAST_PASSAGE:
                 continue
             for word in words:
                 if word not in self.words:
                     self.words[word] = int(numbers.integers(1, 1 << 63))
             coded = np.array([self.words[w] for w in words], "uint64")
+            if len(words) < LEAST_MATCH:
+                self.short[len(words)][int(run_hashes(coded, len(words))[0])].append(item_id)
+                continue
             for seed in run_hashes(coded, LEAST_MATCH).tolist():
                 self.seeds[seed].add(len(self.passages))
             self.passages.append((item_id, coded))
+        self.short = {length: dict(items) for length, items in self.short.items()}
         self.sorted_seeds = np.sort(np.fromiter(self.seeds, "uint64", len(self.seeds)))
 
     def found_in(self, text: str, coverage: float) -> list[tuple[int, float, list[tuple[int, int, int]]]]:
         """Item id, coverage and tiles of the passages that the text holds."""
-        words = WORD.findall(text.lower())
-        if not self.passages or len(words) < LEAST_MATCH:
-            return []
+        words = words_of(text)
         coded = np.fromiter(map(self.words.get, words, repeat(0)), "uint64", len(words))
+        out = []
+        for length, items in self.short.items():
+            hashes = run_hashes(coded, length)
+            found = np.flatnonzero(np.isin(hashes, np.fromiter(items, "uint64", len(items))))
+            first = dict(zip(hashes[found][::-1].tolist(), found[::-1].tolist()))
+            out += [(item_id, 1.0, [(0, at, length)]) for seed, at in sorted(first.items()) for item_id in items[seed]]
+        if not self.passages or len(words) < LEAST_MATCH:
+            return out
         known = np.flatnonzero(np.convolve(coded != 0, np.ones(LEAST_MATCH, int), "valid") == LEAST_MATCH)
         hashes = run_hashes(coded, LEAST_MATCH)[known]
         nearest = np.minimum(np.searchsorted(self.sorted_seeds, hashes), len(self.sorted_seeds) - 1)
@@ -121,7 +144,6 @@ class TestPassages:
         for at, seed in zip(known[shared].tolist(), hashes[shared].tolist()):
             for passage in self.seeds[seed]:
                 regions[passage].append(at)
-        out = []
         for passage, starts in regions.items():
             item_id, test = self.passages[passage]
             # Only words in shared runs can be tiled; a 0, which no test holds, parts the stretches.
@@ -156,7 +178,7 @@ def find_test_passages(docs: DataFrame, benchmark: DataFrame, coverage: float =
 
     ``tiles`` lists the shared runs: first word in the passage, first word in the
     document, number of words. Case and punctuation don't count. Passages of
-    fewer than five words are left out, since they occur by chance. NULL and
+    one or two words are left out, since they occur by chance. NULL and
     empty texts hold nothing; repeated rows give repeated results.
     """
     tiles_type = pa.list_(pa.struct([(n, pa.int32()) for n in ("in_passage", "in_document", "words")]))

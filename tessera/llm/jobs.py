@@ -22,7 +22,7 @@ from tessera.llm.language import identify_languages, train_languages
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicate_groups
 from tessera.llm.quality import score_quality, train_quality
-from tessera.llm.sharding import shard_documents
+from tessera.llm.sharding import shard_places, write_shards
 from tessera.llm.token_files import token_checksums, write_token_files
 from tessera.llm.toxicity import score_toxicity, train_toxicity
 from tessera.llm.vector_search import nearest_vectors
@@ -93,8 +93,9 @@ def encode_texts(spark: SparkSession, folder: str, tokenizer_path: str | None =
 
 
 def deal_into_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Places all documents in 16 shards of equal size in bytes."""
-    return shard_documents(read_table(spark, folder, "documents")).select(
+    """Writes all documents in 16 shards of equal size in bytes, and lists them from there."""
+    written = write_shards(read_table(spark, folder, "documents"), new_folder(spark, "shards"))
+    return shard_places(written).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 

@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 GRAM_BITS = 14           # n-grams are hashed to this many bits
 BLOCK = 1 << 20          # characters at a time
 ROWS = 256               # documents in one matrix product
-LETTER = re.compile(r"[^\W\d_]")
+MAYBE_LETTER = re.compile(r"[^\W\d_]")  # also matches number signs such as a circled 2
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in MAYBE_LETTER.finditer(text))
+
+
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Code points up to 0xFFFF as their lower-case letter; anything else as a space."""
@@ -65,7 +69,7 @@ class LanguageModel:
             scores = gram_matrix(part) @ self.weights
             best, ranked = scores.argmax(axis=1), np.sort(np.pad(scores, ((0, 0), (1, 0)), constant_values=-1), axis=1)
             sure = np.clip((ranked[:, -1] - ranked[:, -2]) / 2, 0, 1)  # lead over the next language
-            out += [(self.languages[b], float(s)) if LETTER.search(t) else (UNKNOWN, 0.0)
+            out += [(self.languages[b], float(s)) if has_letter(t) else (UNKNOWN, 0.0)
                     for t, b, s in zip(part, best, sure)]
         return out
 
@@ -87,17 +91,22 @@ def fit_languages(texts: list[str], languages: list[str], landmarks: int = 240,
     return LanguageModel(known, grams[chosen].T @ coefficients.astype("float32"))
 
 
-def train_languages(docs: DataFrame, usable: Column | None = None, per_language: int = 300) -> LanguageModel:
-    """Fits the model on at most ``per_language`` documents of each value of
-    ``lang``, those with the smallest hashes of their id, among ``usable`` rows.
-    Rows without text or language take no part."""
+def train_languages(docs: DataFrame, usable: Column | None = None, per_language: int = 300,
+                    languages: int = 200) -> LanguageModel:
+    """Fits the model on at most ``per_language`` documents of each of the
+    ``languages`` most frequent values of ``lang``, those with the smallest
+    hashes of their id, among ``usable`` rows. Rows without text or language take
+    no part, and of rows that share an id one does."""
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
     rows = (rows if usable is None else rows.where(usable)).select("doc_id", "text", "lang")
+    known = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
+    rows = rows.where(F.col("lang").isin([row["lang"] for row in known.collect()]))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (rows.drop("text").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= per_language).select(F.col("doc_id").alias("chosen_id")).distinct())
     sample = (rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"))  # per_language ids a language
-              .drop("chosen_id").toPandas().sort_values(["doc_id", "text"]))
+              .groupBy("chosen_id").agg(F.max(F.struct("text", "lang")).alias("one"))
+              .select("chosen_id", "one.*").toPandas().sort_values("chosen_id"))
     return fit_languages(sample["text"].tolist(), sample["lang"].tolist())
 
 
@@ -126,7 +135,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             texts = [t or "" for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
             known = ([lang != UNKNOWN for lang, _ in model.predict(texts)] if model.languages
-                     else [bool(LETTER.search(t)) for t in texts])
+                     else list(map(has_letter, texts)))
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -4,7 +4,7 @@ Documents are ordered by a hash of their text, then by id, so equal texts lie
 side by side. The shard borders in that order are found by counting: each
 round sums the exact bytes below evenly spaced candidate borders, and only the
 stretches that hold a wanted border are looked at more closely in the next.
-Once all borders are close enough, the rows are exchanged once.
+Once all borders are close enough, whole documents are exchanged once and written.
 """
 
 from __future__ import annotations
@@ -66,20 +66,26 @@ def _from(column: str, value: int) -> Column:
     return F.col(column) >= F.lit(value) if value < SIGN else F.lit(False)
 
 
-def shard_documents(docs: DataFrame, shards: int = 16, tolerance: float = 0.002) -> DataFrame:
-    """``doc_id, size, text_crc32, shard, slot`` of every document.
+def _facts() -> dict[str, Column]:
+    """What places a document: its size, its text's checksum and hash, and its id."""
+    text, doc_id = F.coalesce("text", F.lit("")), F.col("doc_id").cast("long")
+    return {"size": (F.octet_length(text) + 1).cast("long"), "text_crc32": F.crc32(text.cast("binary")),
+            "key": F.xxhash64(text), "id_key": F.coalesce(doc_id, F.lit(-SIGN))}
 
-    ``size`` is the text's bytes plus one (NULL: none); the shards' sizes differ
-    from their mean by about ``tolerance`` of it, or by one document where that
-    is larger. Equal texts share a shard unless a border has to fall among them;
-    then they are divided by id. ``slot`` numbers the rows of a shard from 0
-    without gaps, in that order. Rows equal in id and text stay together.
+
+def write_shards(docs: DataFrame, path: str, shards: int = 16, tolerance: float = 0.002) -> DataFrame:
+    """Writes all documents to ``path``, one folder ``shard=<n>`` for each shard, and
+    returns the written rows.
+
+    A document's own columns are in ``document``; beside it are its ``size`` (the
+    text's bytes plus one, NULL: none), ``text_crc32`` and its ``place`` in the
+    order of the shards. The shards' sizes differ from their mean by about
+    ``tolerance`` of it, or by one document where that is larger. Equal texts
+    share a shard unless a border has to fall among them; then they are divided
+    by id. Rows equal in id and text stay together. The borders are found on
+    sizes and hashes alone, then whole documents are exchanged once.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = stored(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-SIGN)).alias("id_key")), "sizes")
+    rows = stored(docs.select(*[c.alias(n) for n, c in _facts().items() if n != "text_crc32"]), "sizes")
     total = rows.agg(F.sum("size")).first()[0] or 0
     targets, slack = [total * i // shards for i in range(1, shards)], tolerance * total / shards / 2
     shard = F.lit(0)
@@ -91,11 +97,20 @@ def shard_documents(docs: DataFrame, shards: int = 16, tolerance: float = 0.002)
             nearer = id_key + (2 * (target - below - id_below) > id_size > 0)
             after = _from("key", key + 1) | ((F.col("key") == F.lit(key)) & _from("id_key", nearer))
         shard = shard + after.cast("int")
-    placed = stored(
-        rows.withColumn("shard", shard).repartitionByRange("shard", "key", "id_key")
-        .sortWithinPartitions("shard", "key", "id_key").withColumn("place", F.monotonically_increasing_id())
-        .select("doc_id", "size", "text_crc32", "shard", "place",
-                F.shiftright("place", 33).alias("part")), "shards")
+    placed = (docs.select(F.struct("*").alias("document"), *[c.alias(n) for n, c in _facts().items()])
+              .withColumn("shard", shard).repartitionByRange("shard", "key", "id_key")
+              .sortWithinPartitions("shard", "key", "id_key").withColumn("place", F.monotonically_increasing_id())
+              .drop("key", "id_key"))
+    placed.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
+
+
+def shard_places(written: DataFrame) -> DataFrame:
+    """``doc_id, size, text_crc32, shard, slot`` of every document in written shards.
+    ``slot`` numbers the rows of a shard from 0 without gaps."""
+    placed = written.select(
+        F.col("document.doc_id").cast("long").alias("doc_id"), "size", "text_crc32", "shard", "place",
+        F.shiftright("place", 33).alias("part"))
     runs = placed.groupBy("part", "shard").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
     earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(F.col("part").alias("run_part"), F.col("shard").alias("run_shard"),

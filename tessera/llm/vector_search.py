@@ -83,7 +83,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFr
     ``vectors`` has ``vec_id`` and ``embedding``; each component x counts as
     floor(1024 x), so scores are whole numbers. Vectors that are NULL or hold
     NULL or non-finite components take no part, neither do rows without an id.
-    Rows that share a query's id are not its neighbours. Shorter vectors count
+    Rows that share a query's id are not its neighbours; of several query rows
+    with one id, the largest vector is the query. Shorter vectors count
     as filled up with 0. A query with fewer than ``k`` others gets all of them.
     """
     usable = vectors.where(F.col("embedding").isNotNull() & F.col("vec_id").isNotNull())
@@ -92,7 +93,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFr
     blocks = max(1, ceil(query_rows / QUERY_ROWS))
     columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")]
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    queries = (_packed(usable.where(is_query).select(columns), blocks, "block")
+    asked = usable.where(is_query).select(columns).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    queries = (_packed(asked, blocks, "block")
                .select("block", F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"),
                        every(shards).alias("to_shard")))
     candidates = _packed(usable.select(columns), shards, "shard").withColumn("to_block", every(blocks))
