@@ -941,13 +941,14 @@ def run_clean_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
 def run_clean_calendar(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cleans and backfills the calendar and stores it as ``calendar_clean``."""
     prepare(spark)
-    return replace_table(TableStore(spark), "calendar_clean", _calendar(spark, raw_dir))
+    return replace_table(TableStore(spark), "calendar_clean", _calendar(spark, raw_dir), source=source_tag(raw_dir))
 
 
 def run_backfill_available_nights(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Calendar clean that fills night prices of available nights only."""
     prepare(spark)
-    return replace_table(TableStore(spark), "calendar_clean", _calendar(spark, raw_dir, True))
+    return replace_table(TableStore(spark), "calendar_clean", _calendar(spark, raw_dir, True),
+                         source=source_tag(raw_dir))
 
 
 def run_clean_guest_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -971,12 +972,11 @@ def run_host_portfolio(spark: SparkSession, raw_dir: str) -> DataFrame:
 def run_merge_listing_snapshots(spark: SparkSession, raw_dir: str, source: str | None = None) -> DataFrame:
     """Upserts the scrape into its source's stored ``listing_snapshots`` table, newest
     scrape winning. ``source`` names the city or feed; scrapes of one source in
-    different folders share it. By default each folder is a source of its own."""
+    different folders share it. By default each folder is a source of its own. Only
+    the parts of the table that hold a scraped listing are written again."""
     prepare(spark)
     store, name = TableStore(spark), f"listing_snapshots-{source_tag(source or raw_dir)}"
-    current = store.read(name) if store.exists(name) else None
-    merged = merge_listing_snapshots(_listings(spark, raw_dir), current)
-    return replace_table(store, name, merged)
+    return store.merge(name, _listings(spark, raw_dir), ["listing_id"], [F.col("scraped_date")]).select(*LISTING_COLUMNS)
 
 
 def run_rental_load_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -1114,7 +1114,8 @@ def run_rentals_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     store = TableStore(spark)
     listings = replace_table(store, "listings_clean", _listings(spark, raw_dir))
     calendar = replace_table(store, "calendar_clean",
-                             clean_calendar(read_raw(spark, raw_dir, "listing_calendar"), listings))
+                             clean_calendar(read_raw(spark, raw_dir, "listing_calendar"), listings),
+                             source=source_tag(raw_dir))
     reviews = replace_table(store, "reviews_clean", _reviews(spark, raw_dir))
     counts = {"listings_clean": listings.count(), "calendar_clean": calendar.count(),
               "reviews_clean": reviews.count()}
@@ -1130,7 +1131,8 @@ def run_rental_dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame
     store = TableStore(spark)
     listings = replace_table(store, "listings_clean", _listings(spark, raw_dir))
     calendar = replace_table(store, "calendar_clean",
-                             clean_calendar(read_raw(spark, raw_dir, "listing_calendar"), listings))
+                             clean_calendar(read_raw(spark, raw_dir, "listing_calendar"), listings),
+                             source=source_tag(raw_dir))
     months = replace_table(store, "calendar_months", month_totals(calendar, listings))
     perf = replace_table(store, "listing_performance", listing_performance(months, listings))
     outputs = {

@@ -21,7 +21,7 @@ from tessera.operators.ordering import top_k
 from tessera.session import prepare
 from tessera.sources.readers import read_raw
 from tessera.sources.schemas import SHOP_CONTENT_COLUMNS
-from tessera.sources.sinks import TableStore, materialize, replace_table
+from tessera.sources.sinks import TableStore, materialize, replace_table, source_tag
 
 # Consecutive lines of one export file handled together when pairing products.
 BLOCK_LINES = 256
@@ -294,7 +294,7 @@ def _sales(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_clean_shop_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cleans the export lines and stores them as ``sales_clean``."""
-    return replace_table(TableStore(spark), "sales_clean", _sales(spark, raw_dir))
+    return replace_table(TableStore(spark), "sales_clean", _sales(spark, raw_dir), source=source_tag(raw_dir))
 
 
 def run_sales_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -328,7 +328,7 @@ def run_shop_duplicate_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 def run_retail_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cleans every export line once, stores it, then stores the four answers from it."""
     store = TableStore(spark)
-    sales = replace_table(store, "sales_clean", _sales(spark, raw_dir))
+    sales = replace_table(store, "sales_clean", _sales(spark, raw_dir), source=source_tag(raw_dir))
     outputs = {"sales_by_month": sales_by_month(sales), "sales_by_city": sales_by_city(sales),
                "orders_by_hour": orders_by_hour(sales),
                "products_sold_together": products_sold_together(sales)}

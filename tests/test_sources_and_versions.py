@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.functions.dates import parse_iso_date
 from tessera.functions.numbers import parse_unsigned
+from tessera.operators.aggregates import newest_per_key
 from tessera.operators.filters import numeric_id
 from tessera.operators.ordering import preview
 from tessera.plans import marketplace, rentals, retail
@@ -68,9 +69,9 @@ def test_the_highest_record_version_wins_in_any_batch(spark, sf0001):
     orders, updates = (read_raw(spark, sf0001, t) for t in ("market_orders", "order_updates"))
     records = jobs.order_records(orders, updates)
     best = {r["order_id"]: r["v"] for r in records.groupBy("order_id").agg(F.max("record_version").alias("v")).collect()}
-    half = jobs.newest_per_key(records.where(F.col("record_version") % 2 == 0), ["order_id"], [F.col("record_version")])
+    half = newest_per_key(records.where(F.col("record_version") % 2 == 0), ["order_id"], [F.col("record_version")])
     rest = records.where(F.col("record_version") % 2 == 1).unionByName(half)
-    merged = jobs.newest_per_key(rest, ["order_id"], [F.col("record_version")])
+    merged = newest_per_key(rest, ["order_id"], [F.col("record_version")])
     assert {r["order_id"]: r["record_version"] for r in merged.collect()} == best
 
 
@@ -94,3 +95,58 @@ def test_rows_are_added_to_a_declared_table(spark):
     assert sorted(map(tuple, found.collect())) == [(1, "Ann"), (2, "Bob")]
     publish_view(found, name)
     assert [r["id"] for r in preview(spark.table(name), 1, [F.col("id").desc()]).collect()] == [2]
+
+
+def test_adding_rows_leaves_earlier_files_alone(spark):
+    store, name = TableStore(spark), f"added_{uuid.uuid4().hex}"
+    for i in range(3):
+        store.add(name, spark.range(i, i + 1), source="a", piece=str(i % 2))  # the third replaces the first
+    first = store.record(name).parts
+    store.add(name, spark.range(7, 8), source="b")
+    assert store.record(name).parts[:2] == first
+    assert sorted(r[0] for r in store.read(name).collect()) == [1, 2, 7]
+    assert sorted(r[0] for r in store.read(name, source="a").collect()) == [1, 2]
+    store.add(name, spark.range(9, 10), source="a", piece="0", fresh=True)
+    assert sorted(r[0] for r in store.read(name).collect()) == [7, 9]
+    with pytest.raises(ValueError, match="other columns"):
+        store.add(name, spark.range(1).toDF("other"))
+
+
+def test_a_table_changed_by_another_job_is_not_overwritten(spark):
+    store, name = TableStore(spark), f"contested_{uuid.uuid4().hex}"
+    store.write(name, spark.range(1))
+    seen = store.record(name)
+    store.write(name, spark.range(2))
+    with pytest.raises(FileExistsError):
+        store.commit(name, seen, seen.parts, spark.range(1).schema)
+    assert store.read(name).count() == 2
+    open(f"{store.root}/{name}/_commits/{3:012d}.json", "w").close()  # its writer stopped before it was complete
+    assert store.read(name).count() == 2
+    store.write(name, spark.range(5))
+    assert store.read(name).count() == 5
+
+
+def test_a_merge_rewrites_only_buckets_with_new_keys(spark):
+    store, name = TableStore(spark), f"merged_{uuid.uuid4().hex}"
+    rows = spark.range(200).select("id", F.lit(0).alias("version"), F.lit("old").alias("value"))
+    store.merge(name, rows, ["id"], [F.col("version")], buckets=16)
+    before = store.record(name).parts
+    update = spark.createDataFrame([(5, 1, "new"), (5, 0, "older"), (300, 1, "new")], "id bigint, version int, value string")
+    for _ in range(2):  # merging again changes nothing
+        merged = {r["id"]: r["value"] for r in store.merge(name, update, ["id"], [F.col("version")]).collect()}
+        assert merged == {**{i: "old" for i in range(200)}, 5: "new", 300: "new"}
+    assert len(set(before) - set(store.record(name).parts)) <= 2 < len(before)
+
+
+def test_streams_over_two_folders_add_to_one_table(spark):
+    store = TableStore(spark, root=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    landings = [tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2)]
+    state = [jobs.StreamFolders(tempfile.mkdtemp(prefix="run-", dir="/tmp")) for _ in landings]
+    for turn in range(3):  # the last turn finds nothing new
+        for i, landing in enumerate(landings):
+            if turn < 2:
+                spark.range(10 * turn + 100 * i, 10 * turn + 100 * i + 2).write.mode("append").parquet(landing)
+            stream = jobs.landing_stream(spark, landing, "*.parquet", spark.range(1).schema)
+            found = jobs.append_to_table(stream, state[i], store, "ids", source=str(i))
+            assert found.count() == min(turn + 1, 2) * 2
+    assert sorted(r[0] for r in store.read("ids").collect()) == [0, 1, 10, 11, 100, 101, 110, 111]
