@@ -44,9 +44,9 @@ def parse_us_short_timestamp(c: str | Column) -> Column:
     return F.when(v.rlike(_US_SHORT_TS), iso.try_cast("timestamp_ntz"))
 
 
-def parse_day_month_year(c: str | Column) -> Column:
-    """'d.M.yyyy' (one or two digit day and month) as a date."""
-    v = F.trim(col(c))
+def parse_day_month_year(c: str | Column, trim: bool = True) -> Column:
+    """'d.M.yyyy' (one or two digit day and month) as a date. Without ``trim``, edge spaces make it none."""
+    v = F.trim(col(c)) if trim else col(c)
 
     def part(i: int) -> Column:
         return F.regexp_extract(v, _DMY, i).cast("int")

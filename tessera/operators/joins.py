@@ -10,6 +10,8 @@ row count is checked first, are broadcast explicitly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +25,39 @@ def checked_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_RO
     return F.broadcast(lookup) if n <= max_rows else lookup
 
 
-def spread_join(rows: DataFrame, other: DataFrame, key: str, how: str = "left", parts: int = 32) -> DataFrame:
+def frequent_keys(df: DataFrame, key: str, share: float = 0.005) -> list:
+    """Values of ``key`` that more than ``share`` of all rows hold.
+
+    One pass with a frequent-items sketch that tracks a fixed number of values,
+    so at most 1 / ``share`` of them come back, whatever the table's size. Only
+    the key column is read.
+    """
+    most = round(1 / share)
+    found = df.select(F.col(key).alias("k")).agg(F.expr(f"approx_top_k(k, {most}, {50 * most})").alias("top"),
+                                                 F.count("*").alias("rows")).first()
+    return [item["item"] for item in found["top"] or [] if item["item"] is not None and item["count"] > share * found["rows"]]
+
+
+def spread_join(rows: DataFrame, other: DataFrame, key: str, how: str = "left",
+                frequent: Sequence | None = None, parts: int = 32) -> DataFrame:
     """Join in which a key that very many of ``rows`` hold is shared by ``parts`` tasks.
 
-    Each row of ``other`` is repeated once for every part, and each of ``rows``
-    meets one of the repeats, chosen by a hash of its values. ``other`` should
-    have few rows per key. The result is that of a plain ``left`` or ``inner``
-    join; where ``other`` turns out small, Spark broadcasts it instead.
+    Only ``frequent`` keys are split, by default those that
+    :func:`frequent_keys` finds in ``rows``: their rows in ``other`` are repeated
+    once for every part, and each of ``rows`` meets one of the repeats, chosen by
+    a hash of its values. The result is that of a plain ``left`` or ``inner``
+    join; where ``other`` turns out small, Spark broadcasts it instead. Rows of
+    a stream come in bounded batches, so none of their keys is split.
     """
     if how not in ("left", "inner"):  # others would return the repeats themselves
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
-    part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int")
-    repeats = other.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return rows.withColumn("_part", part).join(repeats, on=[key, "_part"], how=how).drop("_part")
+    if frequent is None:
+        frequent = [] if rows.isStreaming else frequent_keys(rows, key)
+    split = F.coalesce(F.col(key).isin(list(frequent)), F.lit(False))
+    part = F.when(split, F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int")).otherwise(0)
+    repeats = F.when(split, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    return (rows.withColumn("_part", part)
+            .join(other.withColumn("_part", F.explode(repeats)), on=[key, "_part"], how=how).drop("_part"))
 
 
 def translate_values(df: DataFrame, lookup: DataFrame, column: str, lookup_key: str,

@@ -111,6 +111,28 @@ def prune_star(tables: dict[str, DataFrame], relations: Sequence[Relation],
     return out
 
 
+def carry_filter(tables: dict[str, DataFrame], relations: Sequence[Relation], start: str, kept: DataFrame,
+                 carry: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The rows of every table that relations link to the ``kept`` rows of table ``start``.
+
+    Relations are followed from child to parent and from parent to child, along
+    the shortest chain. A row counts once however many kept rows it is linked
+    to; NULL keys link nothing. Columns of ``kept`` named in ``carry`` are passed
+    on: a row then counts once for each combination of their values, so many
+    filters are answered together.
+    """
+    out, queue = {start: kept}, [start]
+    for at in queue:
+        for r in relations:
+            near, far, far_column = ((r.parent_column, r.child, r.child_column) if r.parent == at else
+                                     (r.child_column, r.parent, r.parent_column) if r.child == at else (None, at, None))
+            if far not in out:
+                keys = (out[at].select(*carry, F.col(near).alias("_key")).filter(F.col("_key").isNotNull()).distinct())
+                out[far] = tables[far].join(keys, F.col(far_column) == F.col("_key"), "inner").drop("_key")
+                queue.append(far)
+    return out
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     df = parts[0]
     for p in parts[1:]:

@@ -99,7 +99,7 @@ def clean_contacts(raw: DataFrame) -> DataFrame:
         fill_missing("last_name", "Unknown").alias("last_name"),
         recode("gender", GENDER_CODES, "Unknown").alias("gender"),
         fill_missing("email", "No Email").alias("email"), clean_money("salary").alias("salary"),
-        city.alias("city"), state.alias("state"), parse_day_month_year("join_date").alias("join_date"),
+        city.alias("city"), state.alias("state"), parse_day_month_year("join_date", trim=False).alias("join_date"),
         F.when(number.isNull(), F.col("id")).alias("rejected_id")))
 
 

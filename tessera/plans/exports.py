@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tessera.operators.joins import spread_join
+from tessera.operators.joins import checked_broadcast
 from tessera.session import prepare
 from tessera.sources.readers import read_raw
 from tessera.sources.schemas import RAW_TABLES, SHOP_EXPORT_HEADERS
@@ -98,13 +98,13 @@ def with_headers(records: DataFrame) -> DataFrame:
         "file_name", F.col("first.line_no").alias("header_line"), F.col("first.fields").alias("header"))
     data = F.col("fields").isNotNull() & (F.col("line_no") > F.col("header_line"))
     fits = F.size("fields") == F.size("header")
-    return spread_join(records, headers, "file_name").select(
+    return records.join(checked_broadcast(headers), "file_name", "left").select(
         "file_name", "line_no", "fields", "header",
         F.when(data, F.when(fits, "loaded").otherwise("rejected")).alias("status"))
 
 
-def export_table(records: DataFrame, prefix: str) -> DataFrame:
-    """The loaded records of one kind of file as its raw table, all values as text.
+def export_table(records: DataFrame, prefix: str, *more: Column) -> DataFrame:
+    """The loaded records of one kind of file as its raw table, all values as text, and any ``more`` columns.
 
     Shop exports are matched by header name, as some months order their columns
     differently; a ValueError names a file that lacks one. Their rows keep their
@@ -115,7 +115,7 @@ def export_table(records: DataFrame, prefix: str) -> DataFrame:
     if table != "shop_lines":
         names = RAW_TABLES[table].names
         return rows.where(F.col("status") == "loaded").select(
-            *[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(names)])
+            *[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(names)], *more)
     wanted = F.array(*map(F.lit, SHOP_EXPORT_HEADERS))
     lacking = rows.where(F.size(F.array_except(wanted, "header")) > 0).select("file_name", "header").first()
     if lacking:
@@ -123,7 +123,7 @@ def export_table(records: DataFrame, prefix: str) -> DataFrame:
     place = lambda heading: (F.array_position("header", heading) - 1).cast("int")
     return rows.where(F.col("status") == "loaded").select(
         *[F.get("fields", place(heading)).alias(name) for heading, name in SHOP_EXPORT_HEADERS.items()],
-        F.col("file_name").alias("src_file"), F.col("line_no").alias("src_row"))
+        F.col("file_name").alias("src_file"), F.col("line_no").alias("src_row"), *more)
 
 
 def load_report(records: DataFrame) -> DataFrame:

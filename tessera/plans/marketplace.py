@@ -9,7 +9,8 @@ parents first.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tessera.operators.joins import translate_values
 from tessera.operators.ordering import competition_rank, top_k
 from tessera.operators.quality import (
     Relation,
+    carry_filter,
     check_foreign_keys,
     check_primary_keys,
     count_relation_orphans,
@@ -448,7 +450,7 @@ def dim_geolocation(raw: DataFrame) -> DataFrame:
                      parse_double("geolocation_lat").alias("lat"),
                      parse_double("geolocation_lng").alias("lng"),
                      blank_to_null("geolocation_city").alias("city"),
-                     blank_to_null("geolocation_state").alias("state"))
+                     blank_to_null(fixed_width("geolocation_state", 2)).alias("state"))
 
     def collated_max(c: str) -> Column:
         return F.max(F.struct(F.collate(F.col(c), "UNICODE_CI_AI").alias("k"),
@@ -504,9 +506,11 @@ def fact_order_reviews(raw: DataFrame) -> DataFrame:
 
 def build_star(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     """The seven star tables, built lazily from the raw exports."""
-    def raw(name: str) -> DataFrame:
-        return read_raw(spark, raw_dir, name)
+    return star_tables(lambda name: read_raw(spark, raw_dir, name))
 
+
+def star_tables(raw: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    """The seven star tables from the raw tables that ``raw`` returns by name."""
     return {
         "dim_products": dim_products(raw("products"), raw("category_names")),
         "dim_customers": dim_customers(raw("buyers")),
@@ -527,12 +531,13 @@ def pruned_star(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return prune(build_star(spark, raw_dir))
 
 
-def stored_star_keys(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """The pruned star reduced to its key columns and seller states, with the facts
-    computed once and kept: enough to follow or check relations, without prices or texts."""
-    keys = {t: [*k, *(r.child_column for r in RELATIONS if r.child == t and r.child_column not in k)]
+def stored_star_keys(spark: SparkSession, raw_dir: str, **more: Sequence[str]) -> dict[str, DataFrame]:
+    """The pruned star reduced to its key columns, seller states, and the columns that
+    ``more`` names by table, with the facts computed once and kept: enough to follow or
+    check relations without the other columns."""
+    keys = {t: [*k, *(r.child_column for r in RELATIONS if r.child == t and r.child_column not in k), *more.get(t, ())]
             for t, k in PRIMARY_KEYS.items()}
-    keys["dim_sellers"].append("seller_state")
+    keys["dim_sellers"] = list(dict.fromkeys([*keys["dim_sellers"], "seller_state"]))
     star = {t: df.select(*keys[t]) for t, df in build_star(spark, raw_dir).items()}
     for fact in FACTS:  # each is pruned against the parents already kept
         star[fact] = materialize(prune_star(star, [r for r in RELATIONS if r.child == fact], [fact])[fact])
@@ -877,25 +882,15 @@ def decompose_metric(star: dict[str, DataFrame], levels: int = 3,
         out, "level int, dimension string, value string, metric decimal(20,2), share double")
 
 
-def cross_filter(star: dict[str, DataFrame], state: str = "SP") -> DataFrame:
-    """Rows each table keeps when a seller-state filter flows along the key relations
-    in both directions; semi joins count each row once however many paths reach it."""
-    sellers = star["dim_sellers"].filter(F.col("seller_state") == state)
-    items = star["fact_order_items"].join(sellers.select("seller_id"), "seller_id", "left_semi")
-    orders = star["fact_orders"].join(items.select("order_id"), "order_id", "left_semi")
-    customers = star["dim_customers"].join(orders.select("customer_id"), "customer_id", "left_semi")
-    payments = star["fact_order_payments"].join(orders.select("order_id"), "order_id", "left_semi")
-    reviews = star["fact_order_reviews"].join(orders.select("order_id"), "order_id", "left_semi")
-    products = star["dim_products"].join(items.select("product_id"), "product_id", "left_semi")
-    kept = [("dim_sellers", sellers), ("fact_order_items", items), ("fact_orders", orders),
-            ("dim_customers", customers), ("fact_order_payments", payments),
-            ("fact_order_reviews", reviews), ("dim_products", products)]
+def cross_filter(star: dict[str, DataFrame], table: str = "dim_sellers",
+                 condition: Column | None = None) -> DataFrame:
+    """Rows that each table keeps when a filter on any one table (by default sellers
+    in SP) flows along the key relations in both directions."""
+    kept = star[table].filter(F.col("seller_state") == "SP" if condition is None else condition)
+    found = carry_filter(star, RELATIONS, table, kept)
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
-             for n, df in kept]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+             for n, df in found.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def category_pivot(items: DataFrame, orders: DataFrame, products: DataFrame,

@@ -26,7 +26,7 @@ from tessera.functions.numbers import (
 from tessera.functions.text import blank_to_null, contains_any, label_flag, null_if_blank_keep, truncate_text
 from tessera.operators.aggregates import duplicate_keys
 from tessera.operators.filters import filter_year, keep_numeric_ids, numeric_id
-from tessera.operators.joins import spread_join
+from tessera.operators.joins import frequent_keys, spread_join
 from tessera.operators.ordering import competition_rank, top_k
 from tessera.operators.windows import top_n_per_group
 from tessera.session import prepare
@@ -873,7 +873,8 @@ def complaint_reviews(reviews_clean: DataFrame, listings_clean: DataFrame,
     hits = reviews_clean.filter(contains_any("comments", words)).select(
         "listing_id", "review_id", "comments")
     lst = listings_clean.select("listing_id", "host_id", "host_name", "listing_name")
-    return spread_join(hits, lst, "listing_id", how="inner").select(
+    frequent = [] if hits.isStreaming else frequent_keys(reviews_clean, "listing_id")  # without reading comments
+    return spread_join(hits, lst, "listing_id", "inner", frequent).select(
         "listing_id", "host_id", "host_name", "listing_name", "review_id", "comments")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tessera.operators.joins import checked_broadcast
 from tessera.sources.schemas import RAW_TABLES
 
 
@@ -87,22 +88,33 @@ def load_csv_folder(spark: SparkSession, folder: str, header_names: dict[str, st
           .option("quote", '"').option("escape", '"')
           .option("pathGlobFilter", "*.csv")
           .csv(folder))
-    out = df.select([F.col(f"`{h}`").alias(n) for h, n in header_names.items()]
-                    + [F.col("_metadata.file_name").alias("src_file")])
+    columns = [F.col(f"`{h}`").alias(n) for h, n in header_names.items()]
     if not with_position:
-        return out.drop("src_file")
-    return with_line_numbers(out)
+        return df.select(columns)
+    return numbered(df.withColumn("src_file", F.col("_metadata.file_name")), "src_row").select(
+        *columns, "src_file", F.col("src_row").cast("bigint").alias("src_row"))
 
 
-def with_line_numbers(df: DataFrame) -> DataFrame:
-    """Adds ``src_row``: the line number of each row within its ``src_file``.
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Adds to rows read from files the place of each row in its file, from 1.
 
-    Rows of one file keep their read order (``monotonically_increasing_id``
-    grows within a file split and across the splits of one file), and the
-    numbering is a window per file, so files are numbered in parallel.
+    Large files are read in splits. The rows of each split are counted first;
+    its own rows then follow on those of the earlier splits, so no file passes
+    through one task. ``rows`` come straight from a reader.
     """
-    seq = F.monotonically_increasing_id()
-    w = Window.partitionBy("src_file").orderBy("_seq")
-    return (df.withColumn("_seq", seq)
-            .withColumn("src_row", F.row_number().over(w).cast("bigint"))
-            .drop("_seq"))
+    placed = rows.withColumns({"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start"),
+                               "_seq": F.monotonically_increasing_id()})
+    splits = placed.groupBy("_file", "_start").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = splits.select("_file", "_start", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1)
+                           .alias("_shift"))
+    return (placed.join(checked_broadcast(shifts), ["_file", "_start"])
+            .withColumn(name, F.col("_seq") + F.col("_shift")).drop("_file", "_start", "_seq", "_shift"))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, line_no, line`` of the text files that
+    :func:`tessera.sources.sinks.write_lines` wrote to ``folder``. Lines end with a
+    line feed only, as carriage returns can be part of a value."""
+    lines = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(folder)
+    return numbered(lines, "line_no").select("file_name", "line_no", F.col("value").alias("line"))

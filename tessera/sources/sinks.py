@@ -121,6 +121,16 @@ class TableStore:
             except FileExistsError:
                 continue  # another job changed the table; what it wrote stays
 
+    def add_pieces(self, name: str, df: DataFrame, piece: str, source: str = "") -> None:
+        """Adds ``df`` to table ``name`` as one part for each value of the text column
+        ``piece``, which isn't stored itself. Pieces that the table holds are replaced."""
+        path, schema = self.new_path(name), df.drop(piece).schema
+        df.withColumnRenamed(piece, "piece").write.partitionBy("piece").parquet(path)
+        before = self.record(name)
+        found = [folder.removeprefix("piece=") for folder in file_sizes(self.spark, path) if "=" in folder]
+        kept = [part for part in before.parts if part.source != source or part.piece not in found]
+        self.commit(name, before, [*kept, *(Part(f"{path}/piece={p}", source, p) for p in sorted(found))], schema)
+
     def pieces(self, name: str, source: str = "") -> set[str]:
         """The pieces of ``source`` that table ``name`` holds."""
         return {part.piece for part in self.record(name).parts if part.source == source}
@@ -182,6 +192,14 @@ def replace_table(store: TableStore, name: str, df: DataFrame, partition_by: lis
     return store.spark.read.schema(df.schema).parquet(path)
 
 
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Writes text files held as a table of ``file_name, line_no, line``: each file's
+    lines in order, ended by line feeds, under ``<folder>/file_name=<name>``."""
+    (lines.select("file_name", "line_no", F.coalesce("line", F.lit("")).alias("line"))
+     .repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+     .write.partitionBy("file_name").option("lineSep", "\n").text(folder))
+
+
 def insert_typed(store: TableStore, name: str, df: DataFrame, schema: StructType, source: str = "",
                  piece: str | None = None) -> DataFrame:
     """Adds a query result to a declared table, cast to the declared columns; only

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import crm, marketplace, profiling, rentals, retail
+from tessera.plans import crm, marketplace, marketplace_metrics, profiling, rentals, retail
 from tests.conftest import assert_same_rows, duck_over, table_folders
 
 CASES = [
@@ -80,6 +80,11 @@ CASES = [
     ("rfm_segments", marketplace.run_rfm_segments, marketplace.RFM_SEGMENTS_SQL),
     ("late_routes", marketplace.run_late_routes, marketplace.LATE_ROUTES_SQL),
     ("sales_kpis", marketplace.run_sales_kpis, marketplace.SALES_KPIS_SQL),
+    ("slicer_kpis", marketplace_metrics.run_slicer_kpis, marketplace_metrics.SLICER_KPIS_SQL),
+    ("metric_drilldown", marketplace_metrics.run_metric_drilldown, marketplace_metrics.METRIC_DRILLDOWN_SQL),
+    ("product_pareto", marketplace_metrics.run_product_pareto, marketplace_metrics.PRODUCT_PARETO_SQL),
+    ("reconcile_payments", marketplace_metrics.run_reconcile_payments, marketplace_metrics.RECONCILE_PAYMENTS_SQL),
+    ("late_delivery_causes", marketplace_metrics.run_late_delivery_causes, marketplace_metrics.LATE_DELIVERY_CAUSES_SQL),
     ("crm_refresh", crm.run_crm_refresh, crm.CRM_REFRESH_SQL),
 ]
 
