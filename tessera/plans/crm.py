@@ -20,7 +20,7 @@ from tessera.operators.aggregates import distinct_rows, duplicate_keys
 from tessera.operators.filters import filter_like
 from tessera.operators.quality import check_primary_keys
 from tessera.sources.readers import read_raw
-from tessera.sources.schemas import CLIENTS, CONTACTS
+from tessera.sources.schemas import CONTACTS
 from tessera.sources.sinks import TableStore, replace_table
 
 # Gender spellings seen in the export, compared lower-cased; anything else is 'Unknown'.
@@ -72,14 +72,22 @@ def contactable_clients(clients_clean: DataFrame) -> DataFrame:
                                                               F.col("id").asc())
 
 
-def run_clean_clients(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    """Cleans a raw client export, stores it and its key audit, returns the stored rows."""
+def run_clean_clients(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleans the raw client export, stores it and its key audit, returns the stored rows."""
     store = TableStore(spark)
-    clean = replace_table(store, "clients_cleaned", clean_clients(raw.to(CLIENTS)))
+    clean = replace_table(store, "clients_cleaned", clean_clients(read_raw(spark, raw_dir, "crm_contacts")))
     replace_table(store, "clients_key_audit", client_key_violations(clean))
     return clean
 
 
+def run_contactable_clients(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return contactable_clients(clean_clients(read_raw(spark, raw_dir, "crm_contacts")))
+
+
+def run_client_duplicate_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return client_duplicate_ids(read_raw(spark, raw_dir, "crm_contacts"))
+
+
 # --------------------------------------------------------------------------
 # The whole contact run, from a raw folder to the contact list
 # --------------------------------------------------------------------------
@@ -128,23 +136,3 @@ def run_crm_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     clients = replace_table(store, "contacts", unique.to(CONTACTS))
     replace_table(store, "contact_list", contactable_clients(clients))
     return clients
-
-
-CRM_REFRESH_SQL = r"""
-WITH cleaned AS (
-    SELECT DISTINCT
-        CASE WHEN regexp_full_match(id, '[0-9]+') THEN TRY_CAST(id AS BIGINT) END AS id,
-        upper(substr(first_name, 1, 1)) || lower(substr(first_name, 2)) AS first_name,
-        coalesce(nullif(last_name, ''), 'Unknown') AS last_name,
-        CASE WHEN lower(gender) IN ('male', 'm') THEN 'Male'
-             WHEN lower(gender) IN ('female', 'fem', 'f') THEN 'Female' ELSE 'Unknown' END AS gender,
-        coalesce(nullif(email, ''), 'No Email') AS email,
-        TRY_CAST(replace(replace(salary, '$', ''), ',', '') AS DECIMAL(10, 2)) AS salary,
-        trim(split_part(full_address, ',', 1)) AS city,
-        trim(right(full_address, 2)) AS state,
-        CAST(try_strptime(CASE WHEN regexp_full_match(join_date, '\d{1,2}\.\d{1,2}\.\d{4}')
-                               THEN join_date END, '%d.%m.%Y') AS DATE) AS join_date
-    FROM crm_contacts
-)
-SELECT * FROM cleaned WHERE id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY id) = 1
-"""

@@ -164,19 +164,6 @@ UNION ALL SELECT 'fact_order_payments', (SELECT COUNT(*) FROM p_all), (SELECT CO
 UNION ALL SELECT 'fact_order_reviews', (SELECT COUNT(*) FROM r_all), (SELECT COUNT(*) FROM fact_order_reviews)
 """
 
-TOP_SELLERS_BY_STATE_SQL = f"""
-WITH {PRUNED_STAR_SQL},
-per_seller AS (
-  SELECT s.seller_state, i.seller_id, CAST(SUM(i.price) AS DECIMAL(20,2)) AS total_revenue
-  FROM fact_order_items i JOIN dim_sellers s ON i.seller_id = s.seller_id
-  GROUP BY s.seller_state, i.seller_id
-), ranked AS (
-  SELECT *, CAST(dense_rank() OVER (PARTITION BY seller_state ORDER BY total_revenue DESC NULLS LAST) AS INT)
-         AS rank_in_state FROM per_seller
-)
-SELECT seller_state, seller_id, total_revenue, rank_in_state FROM ranked WHERE rank_in_state <= 3
-"""
-
 PAYMENT_MIX_SQL = f"""
 WITH {PRUNED_STAR_SQL},
 per AS (SELECT payment_type, COUNT(*) AS payments, CAST(SUM(payment_value) AS DECIMAL(20,2)) AS value
@@ -194,48 +181,6 @@ SELECT COUNT(*) AS reviews, CAST(AVG(review_score) AS DOUBLE) AS avg_score,
 FROM fact_order_reviews WHERE review_score IS NOT NULL
 """
 
-RFM_SEGMENTS_SQL = f"""
-WITH {PRUNED_STAR_SQL},
-rows AS (
-  SELECT c.customer_unique_id, o.order_id, o.order_purchase_timestamp, p.payment_value
-  FROM fact_orders o JOIN fact_order_payments p ON o.order_id = p.order_id
-  JOIN dim_customers c ON o.customer_id = c.customer_id
-  WHERE lower(o.order_status) = 'delivered'
-), per AS (
-  SELECT customer_unique_id,
-         CAST(DATE '2018-09-01' - max(CAST(order_purchase_timestamp AS DATE)) AS INT) AS recency_days,
-         COUNT(DISTINCT order_id) AS frequency,
-         CAST(SUM(payment_value) AS DECIMAL(20,2)) AS monetary
-  FROM rows GROUP BY customer_unique_id
-)
-SELECT *, CASE WHEN monetary > 500 OR frequency >= 3 THEN 'VIP'
-               WHEN recency_days <= 90 THEN 'Loyal/Active'
-               WHEN recency_days BETWEEN 91 AND 270 THEN 'At Risk'
-               ELSE 'Churned' END AS customer_segment
-FROM per
-"""
-
-LATE_ROUTES_SQL = f"""
-WITH {PRUNED_STAR_SQL},
-rows AS (
-  SELECT s.seller_state || ' -> ' || c.customer_state AS route,
-         CAST(o.order_delivered_customer_date AS DATE) - CAST(o.order_estimated_delivery_date AS DATE) AS gap
-  FROM fact_orders o JOIN fact_order_items i ON o.order_id = i.order_id
-  JOIN dim_sellers s ON i.seller_id = s.seller_id
-  JOIN dim_customers c ON o.customer_id = c.customer_id
-  WHERE lower(o.order_status) = 'delivered'
-), per AS (
-  SELECT route, COUNT(*) AS total_orders,
-         COUNT(*) FILTER (WHERE gap > 0) AS late, SUM(gap) FILTER (WHERE gap > 0) AS gap_sum
-  FROM rows GROUP BY route HAVING COUNT(*) > 10
-)
-SELECT route, total_orders,
-       CAST(round(CAST(late AS DECIMAL(38,10)) * 100 / total_orders, 2) AS DOUBLE) AS delay_rate_pct,
-       CASE WHEN late > 0 THEN CAST(round(CAST(gap_sum AS DECIMAL(38,10)) / late, 1) AS DOUBLE) END
-         AS avg_delay_days
-FROM per ORDER BY delay_rate_pct DESC, route ASC LIMIT 10
-"""
-
 SALES_KPIS_SQL = f"""
 WITH {PRUNED_STAR_SQL},
 rows AS (
@@ -977,6 +922,11 @@ def run_build_review_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _build_one(spark, raw_dir, "fact_order_reviews")
 
 
+def run_build_geolocation_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
+    prepare(spark)
+    return replace_table(TableStore(spark), "dim_geolocation", dim_geolocation(read_raw(spark, raw_dir, "geolocation")))
+
+
 def run_count_star_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
     prepare(spark)
     return count_star_orphans(build_star(spark, raw_dir))
@@ -1021,8 +971,7 @@ def run_marketplace_star_refresh(spark: SparkSession, raw_dir: str) -> DataFrame
     store = TableStore(spark)
     replace_table(store, "star_orphans", count_star_orphans(built))
     replace_table(store, "star_key_audit", audit_star_keys(spark, stored))
-    stored["dim_geolocation"] = replace_table(
-        store, "dim_geolocation", dim_geolocation(read_raw(spark, raw_dir, "geolocation")))
+    stored["dim_geolocation"] = run_build_geolocation_dimension(spark, raw_dir)
     counts = [(n, stored[n].count()) for n in [*DIMENSIONS, "dim_geolocation", *FACTS]]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

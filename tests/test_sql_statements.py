@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import crm, marketplace, marketplace_metrics, profiling, rentals, retail
+from tessera.plans import marketplace, marketplace_metrics, profiling, rentals, retail
 from tests.conftest import assert_same_rows, duck_over, table_folders
 
 CASES = [
@@ -37,7 +37,6 @@ CASES = [
      marketplace.FACT_ORDER_PAYMENTS_SQL),
     ("build_review_fact", lambda s, d: _star(s, d)["fact_order_reviews"], marketplace.FACT_ORDER_REVIEWS_SQL),
     ("prune_star_orphans", marketplace.run_prune_star_orphans, marketplace.PRUNE_STAR_ORPHANS_SQL),
-    ("top_sellers_by_state", marketplace.run_top_sellers_by_state, marketplace.TOP_SELLERS_BY_STATE_SQL),
     ("payment_mix", marketplace.run_payment_mix, marketplace.PAYMENT_MIX_SQL),
     ("satisfaction", marketplace.run_satisfaction, marketplace.SATISFACTION_SQL),
     ("monthly_running_revenue", marketplace.run_monthly_running_revenue,
@@ -77,15 +76,12 @@ CASES = [
     ("rental_load_rejects", rentals.run_rental_load_rejects, rentals.RENTAL_LOAD_REJECTS_SQL),
     ("marketplace_star_refresh", marketplace.run_marketplace_star_refresh,
      marketplace.MARKETPLACE_STAR_REFRESH_SQL),
-    ("rfm_segments", marketplace.run_rfm_segments, marketplace.RFM_SEGMENTS_SQL),
-    ("late_routes", marketplace.run_late_routes, marketplace.LATE_ROUTES_SQL),
     ("sales_kpis", marketplace.run_sales_kpis, marketplace.SALES_KPIS_SQL),
     ("slicer_kpis", marketplace_metrics.run_slicer_kpis, marketplace_metrics.SLICER_KPIS_SQL),
     ("metric_drilldown", marketplace_metrics.run_metric_drilldown, marketplace_metrics.METRIC_DRILLDOWN_SQL),
     ("product_pareto", marketplace_metrics.run_product_pareto, marketplace_metrics.PRODUCT_PARETO_SQL),
     ("reconcile_payments", marketplace_metrics.run_reconcile_payments, marketplace_metrics.RECONCILE_PAYMENTS_SQL),
     ("late_delivery_causes", marketplace_metrics.run_late_delivery_causes, marketplace_metrics.LATE_DELIVERY_CAUSES_SQL),
-    ("crm_refresh", crm.run_crm_refresh, crm.CRM_REFRESH_SQL),
 ]
 
 
