@@ -159,15 +159,14 @@ def keep_one_of_each_group(docs: DataFrame, words_per_shingle: int = 3, max_bits
     """The documents without near-duplicates: of each group, one with the smallest
     id stays, or one without id if all lack it. Only near-duplicates go, so
     different texts under the same id stay."""
-    prints = stored(document_fingerprints(docs, words_per_shingle), "fingerprints")
-    kept = (_grouped_fingerprints(prints, max_bits).where(F.col("first_id") == F.col("component"))
-            .select(F.col("first_id").alias("kept_id")))
-
     @F.arrow_udf("long")
     def bits(texts: pa.Array) -> pa.Array:
         return _fingerprints(texts, words_per_shingle)
 
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("bigint").alias("doc_id"),
+                              bits(F.coalesce("text", F.lit(""))).alias("fingerprint")), "fingerprints")
+    kept = (_grouped_fingerprints(rows.select("doc_id", "fingerprint"), max_bits)
+            .where(F.col("first_id") == F.col("component")).select(F.col("first_id").alias("kept_id")))
     # Copies under one id, or under none, are reduced to one row before they are dealt out.
-    rows = docs.select(F.struct("*").alias("doc"), _first_id(
-        F.col("doc_id").cast("bigint"), bits(F.coalesce("text", F.lit("")))).alias("row_id")).dropDuplicates(["row_id"])
+    rows = rows.select("doc", _first_id(F.col("doc_id"), F.col("fingerprint")).alias("row_id")).dropDuplicates(["row_id"])
     return rows.join(kept, F.col("row_id") == F.col("kept_id"), "left_semi").select("doc.*")
