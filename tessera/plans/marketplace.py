@@ -780,53 +780,6 @@ FROM base b LEFT JOIN scores s ON b.seller_id IS NOT DISTINCT FROM s.seller_id
 """
 
 
-DECOMPOSE_DIMENSIONS = ("customer_state", "customer_city", "product_category_name")
-_DIM_LABEL = {"customer_state": "state", "customer_city": "city",
-              "product_category_name": "category"}
-
-
-def decompose_metric(star: dict[str, DataFrame], levels: int = 3,
-                     dims: Sequence[str] = DECOMPOSE_DIMENSIONS) -> DataFrame:
-    """Decomposition tree of item sales: at each level the dimension whose top
-    value carries the most sales splits the current set.
-
-    The joined item rows are computed once and kept in the shared folder;
-    each level is one grouping-sets aggregate over the remaining dimensions,
-    and only the winning (dimension, value, metric) row reaches the driver.
-    """
-    spark = star["fact_order_items"].sparkSession
-    rows = materialize(_items_with_context(star).select(*dims, "price"))
-    total = rows.agg(F.sum("price").cast("decimal(20,2)").alias("m")).first()["m"]
-    prev, current, used, out = total, rows, [], []
-    for level in range(1, levels + 1):
-        left = [d for d in dims if d not in used]
-        if not left:
-            break
-        agg = (current.groupingSets([[d] for d in left], *left)
-               .agg(F.sum("price").cast("decimal(20,2)").alias("metric"), F.grouping_id().alias("_g")))
-        cands = []
-        for i, d in enumerate(left):
-            mask = (1 << len(left)) - 1 - (1 << (len(left) - 1 - i))
-            cands.append(agg.filter(F.col("_g") == mask).select(
-                F.lit(d).alias("dimension"), F.lit(dims.index(d)).alias("_order"),
-                F.col(d).cast("string").alias("value"), "metric"))
-        allc = cands[0]
-        for c in cands[1:]:
-            allc = allc.unionByName(c)
-        best = allc.orderBy(F.col("metric").desc_nulls_last(), F.col("_order"),
-                            F.col("value").asc_nulls_first()).first()
-        if best is None:
-            break
-        d, v, m = best["dimension"], best["value"], best["metric"]
-        share = float(m) / float(prev) if (m is not None and prev not in (None, 0)) else None
-        out.append((level, _DIM_LABEL.get(d, d), v, m, share))
-        current = current.filter(F.col(d).eqNullSafe(F.lit(v)))
-        used.append(d)
-        prev = m
-    return spark.createDataFrame(
-        out, "level int, dimension string, value string, metric decimal(20,2), share double")
-
-
 def cross_filter(star: dict[str, DataFrame], table: str = "dim_sellers",
                  condition: Column | None = None) -> DataFrame:
     """Rows that each table keeps when a filter on any one table (by default sellers
@@ -1031,10 +984,6 @@ def run_review_keywords(spark: SparkSession, raw_dir: str) -> DataFrame:
     return review_keywords(pruned_star(spark, raw_dir)["fact_order_reviews"])
 
 
-def run_decompose_metric(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return decompose_metric(pruned_star(spark, raw_dir))
-
-
 def run_cross_filter(spark: SparkSession, raw_dir: str) -> DataFrame:
     prepare(spark)
     return cross_filter(stored_star_keys(spark, raw_dir))

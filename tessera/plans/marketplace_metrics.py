@@ -148,7 +148,8 @@ def slicer_kpis(star: dict[str, DataFrame]) -> DataFrame:
 # Drill paths
 # --------------------------------------------------------------------------
 
-DIMENSIONS = ("customer_state", "customer_city", "product_category_name")
+LABELS = {"customer_state": "state", "customer_city": "city", "product_category_name": "category"}
+DIMENSIONS = tuple(LABELS)
 
 
 def drilldown_metrics(star: dict[str, DataFrame]) -> DataFrame:
@@ -199,6 +200,32 @@ def rank_next_level(metrics: DataFrame, metric: str, chosen: dict[str, str | Non
     return reduce(DataFrame.unionByName, parts).withColumn("rank", rank)
 
 
+def decompose_metric(metrics: DataFrame, metric: str = "total_sales", levels: int = 3,
+                     chosen: dict[str, str | None] | None = None) -> DataFrame:
+    """Decomposition tree of a ``metric``: at each level, the dimension whose top value
+    has the most splits the current set, starting within the ``chosen`` values.
+
+    Every level is a lookup in the stored ``metrics``; no item is read again.
+    """
+    chosen, out = dict(chosen or {}), []
+    within = metrics.filter(F.col("path") == ",".join(d for d in DIMENSIONS if d in chosen))
+    for name, value in chosen.items():
+        within = within.filter(F.col(name).eqNullSafe(F.lit(value)))
+    before = within.select(metric).first()
+    before = before[0] if before else None
+    place = F.array_position(F.array(*map(F.lit, DIMENSIONS)), F.col("dimension"))
+    for level in range(1, min(levels, len(DIMENSIONS) - len(chosen)) + 1):
+        best = rank_next_level(metrics, metric, chosen).orderBy(
+            F.col("metric").desc_nulls_last(), place, F.col("value").asc_nulls_first()).first()
+        if best is None:
+            break
+        share = float(best["metric"]) / float(before) if best["metric"] is not None and before else None
+        out.append((level, LABELS[best["dimension"]], best["value"], best["metric"], share))
+        chosen[best["dimension"]], before = best["value"], best["metric"]
+    kind = metrics.schema[metric].dataType.simpleString()
+    return metrics.sparkSession.createDataFrame(out, f"level int, dimension string, value string, metric {kind}, share double")
+
+
 # --------------------------------------------------------------------------
 # Customers, products, payments and deliveries
 # --------------------------------------------------------------------------
@@ -289,6 +316,11 @@ def run_metric_drilldown(spark: SparkSession, raw_dir: str) -> DataFrame:
     return publish_view(replace_table(TableStore(spark), name, drilldown_metrics(pruned_star(spark, raw_dir))), name)
 
 
+def run_decompose_metric(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The tree of total sales, from the stored metrics of every drill path."""
+    return decompose_metric(run_metric_drilldown(spark, raw_dir))
+
+
 def run_active_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stores one sketch per month and state, and answers every range of months from them."""
     prepare(spark)

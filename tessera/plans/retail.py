@@ -10,6 +10,7 @@ tasks and never expanded into all of its line pairs.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -256,6 +257,22 @@ def pair_counts_unordered(sales: DataFrame) -> DataFrame:
             .agg(F.sum("n").cast("bigint").alias("n")))
 
 
+def bundle_rules(sales: DataFrame, one_in: int = 10_000) -> DataFrame:
+    """Which product goes with a set of others: ``bought, offer, baskets, confidence, lift``.
+
+    A basket is an order's set of products. Every set that at least one in
+    ``one_in`` baskets holds gives one rule for each of its products as the offer.
+    """
+    baskets = materialize(sales.filter(F.col("order_id").isNotNull() & F.col("product").isNotNull())
+                          .groupBy("order_id").agg(F.collect_set("product").alias("items")))
+    n = baskets.count()
+    least = -(-n // one_in)  # in baskets, rounded up
+    model = FPGrowth(minSupport=max(0.0, least - 0.5) / max(n, 1), minConfidence=0.0).fit(baskets)
+    return model.associationRules.select(
+        F.array_join(F.array_sort("antecedent"), " + ").alias("bought"), F.element_at("consequent", 1).alias("offer"),
+        F.round(F.col("support") * n).cast("bigint").alias("baskets"), "confidence", "lift")
+
+
 def order_baskets(sales: DataFrame) -> DataFrame:
     """One row per order with two or more lines: line count and products in line order.
 
@@ -317,6 +334,10 @@ def run_pair_counts_unordered(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pair_counts_unordered(_sales(spark, raw_dir))
 
 
+def run_bundle_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return bundle_rules(_sales(spark, raw_dir))
+
+
 def run_order_baskets(spark: SparkSession, raw_dir: str) -> DataFrame:
     return order_baskets(_sales(spark, raw_dir))
 

@@ -21,7 +21,7 @@ from tessera.plans.exports import EXPORT_LINES, EXPORT_TABLES, csv_records, expo
 from tessera.session import prepare
 from tessera.sources.readers import read_lines, read_raw
 from tessera.sources.schemas import RAW_TABLES
-from tessera.sources.sinks import TableStore, materialize, replace_table, source_tag, write_lines
+from tessera.sources.sinks import TableStore, insert_typed, materialize, replace_table, source_tag, write_lines
 
 # Tables whose records are dropped if their listing id has anything but digits.
 NUMBERED_BY_LISTING = ("listing_calendar", "guest_reviews")
@@ -64,7 +64,7 @@ def load_new_files(store: TableStore, folder: str) -> None:
               for prefix, table in EXPORT_TABLES.items() if any(name.startswith(prefix) for name in new)}
     store.add_pieces(REJECTED, rejected, "piece")  # first, so a file that counts as loaded has its rejects
     for table, rows in tables.items():
-        store.add_pieces(table, rows, "piece")
+        insert_typed(store, table, rows, RAW_TABLES[table], piece_column="piece")
 
 
 def build_tables(store: TableStore) -> dict[str, DataFrame]:

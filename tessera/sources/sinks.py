@@ -201,10 +201,17 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 
 def insert_typed(store: TableStore, name: str, df: DataFrame, schema: StructType, source: str = "",
-                 piece: str | None = None) -> DataFrame:
+                 piece: str | None = None, piece_column: str | None = None) -> DataFrame:
     """Adds a query result to a declared table, cast to the declared columns; only
-    the new rows are written. Returns the whole table. See :meth:`TableStore.add`."""
-    store.add(name, df.to(schema), source, piece)
+    the new rows are written. Returns the whole table.
+
+    All rows are one ``piece``, or each names its own in ``piece_column``; see
+    :meth:`TableStore.add` and :meth:`TableStore.add_pieces`.
+    """
+    if piece_column:
+        store.add_pieces(name, df.to(StructType([*schema.fields, df.schema[piece_column]])), piece_column, source)
+    else:
+        store.add(name, df.to(schema), source, piece)
     return store.read(name, schema)
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import count_orphans, remove_orphans
-from tessera.plans import marketplace, retail
+from tessera.plans import marketplace, marketplace_metrics, retail
 from tessera.sources.readers import read_raw
 
 
@@ -135,9 +135,9 @@ def _brute_force_decomposition(rows, dims, labels, levels=3):
 
 def test_decomposition_tree_equals_brute_force(spark, sf001):
     star = marketplace.pruned_star(spark, sf001)
-    dims = list(marketplace.DECOMPOSE_DIMENSIONS)
+    dims = list(marketplace_metrics.DIMENSIONS)
     rows = [r.asDict() for r in marketplace._items_with_context(star).select(*dims, "price").collect()]
-    expected = _brute_force_decomposition(rows, dims, marketplace._DIM_LABEL)
-    got = [tuple(r) for r in marketplace.decompose_metric(star).orderBy("level").collect()]
+    expected = _brute_force_decomposition(rows, dims, marketplace_metrics.LABELS)
+    got = [tuple(r) for r in marketplace_metrics.decompose_metric(marketplace_metrics.drilldown_metrics(star)).orderBy("level").collect()]
     assert [g[:4] for g in got] == [e[:4] for e in expected]
     assert all(abs(g[4] - e[4]) < 1e-9 for g, e in zip(got, expected))

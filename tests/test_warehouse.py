@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 import pytest
 
@@ -45,10 +46,12 @@ def test_shop_rows_read_by_several_tasks_keep_their_numbers(spark, small_splits)
 
 
 def test_every_file_is_loaded_once(spark, sf0001):
-    first = warehouse.run_warehouse_from_files(spark, sf0001).collect()
-    store = TableStore(spark, namespace=f"warehouse/{source_tag(sf0001)}")
+    copy = tempfile.mkdtemp(prefix="run-", dir="/tmp")  # a folder that no earlier run has loaded
+    read_raw(spark, sf0001, "raw_exports", exports.EXPORT_LINES).write.parquet(f"{copy}/raw_exports.parquet")
+    first = warehouse.run_warehouse_from_files(spark, copy).collect()
+    store = TableStore(spark, namespace=f"warehouse/{source_tag(copy)}")
     parts = {table: store.record(table) for table in exports.EXPORT_TABLES.values() if store.exists(table)}
-    assert warehouse.run_warehouse_from_files(spark, sf0001).collect() == first
+    assert warehouse.run_warehouse_from_files(spark, copy).collect() == first
     assert parts == {table: store.record(table) for table in parts}
 
     report = exports.run_load_raw_exports(spark, sf0001).collect()  # loads the same lines without files
@@ -65,12 +68,16 @@ def test_every_file_is_loaded_once(spark, sf0001):
         read_raw(spark, sf0001, "raw_exports", exports.EXPORT_LINES))), "retail/export")
     assert as_bag(store.read("shop_lines").select("src_file", "src_row").collect()) == as_bag(shop.select("src_file", "src_row").collect())
 
-    # A made-up later file adds its rows and leaves the parts of the others as they are.
-    lines = [("retail/export_later.csv", 1, ",".join(SHOP_EXPORT_HEADERS)), ("retail/export_later.csv", 2, "7,Phone,,9.00,x,")]
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/files"
-    write_lines(spark.createDataFrame(lines, exports.EXPORT_LINES), folder)
-    for _ in range(2):
+
+def test_a_later_file_leaves_the_parts_of_the_others_alone(spark):
+    store = TableStore(spark, namespace=f"warehouse-{uuid.uuid4().hex}")
+    header, parts = ",".join(SHOP_EXPORT_HEADERS), []
+    for i in range(3):  # made-up files; the last turn finds nothing new
+        lines = [(f"retail/export_{n}.csv", at, line) for n in range(min(i + 1, 2)) for at, line in enumerate([header, f"{n},Phone,,9.00,x,"], 1)]
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/files"
+        write_lines(spark.createDataFrame(lines, exports.EXPORT_LINES), folder)
         warehouse.load_new_files(store, folder)
-    assert set(parts["shop_lines"].parts) < set(store.record("shop_lines").parts)
-    later = store.read("shop_lines").filter("src_file = 'retail/export_later.csv'").collect()
-    assert [(r["order_id"], r["quantity_ordered"], r["purchase_address"]) for r in later] == [("7", None, None)]
+        parts.append(store.record("shop_lines").parts)
+    assert len(parts[0]) == 1 and set(parts[0]) < set(parts[1]) and parts[1] == parts[2]
+    found = store.read("shop_lines").select("order_id", "quantity_ordered", "purchase_address", "src_file").collect()
+    assert as_bag(found) == as_bag([(str(n), None, None, f"retail/export_{n}.csv") for n in range(2)])
