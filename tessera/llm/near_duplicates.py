@@ -84,7 +84,8 @@ def near_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
              .select(key.bitwiseXOR(F.col("bit")).alias("probe_key"), "segment", "bits", "bit",
                      F.col("first_id").alias("a")))
     differ = F.col("bits").bitwiseXOR(F.col("other"))
-    return (probe.join(index, (F.col("probe_key") == F.col("key")) & (F.col("segment") == F.col("at"))
+    # Both sides hold many rows a fingerprint, which Spark's size estimate leaves out, so neither may be broadcast.
+    return (probe.hint("merge").join(index, (F.col("probe_key") == F.col("key")) & (F.col("segment") == F.col("at"))
                        & ((F.col("bit") != 0) | (F.col("a") < F.col("b")))
                        & (F.bit_count(differ.bitwiseAND(low48)) <= 2)
                        & (F.bit_count(differ) <= max_bits))

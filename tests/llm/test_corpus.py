@@ -129,6 +129,14 @@ def test_links_find_all_pairs_within_three_bits(spark):
     assert pairs == {(i, j) for j in range(len(bits)) for i in range(j) if (bits[i] ^ bits[j]).bit_count() <= 3}
 
 
+def test_links_are_joined_without_a_broadcast(spark, capsys):
+    # Each fingerprint becomes some 36 rows, too many for one machine, though the table looks small.
+    classes = near_duplicates.stored(spark.range(100).selectExpr("id as first_id", "xxhash64(id) as fingerprint"), "classes")
+    near_duplicates.near_links(classes).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_toxic_sentences_are_located(docs, none):
     # Made-up labels: texts that hold the invented insult "grobble" are toxic.
     rng = random.Random(1)
