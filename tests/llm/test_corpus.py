@@ -149,16 +149,40 @@ def test_toxic_sentences_are_located(docs, none):
     assert toxicity.score_toxicity(none, toxicity.fit_sentences([], [])).count() == 0
 
 
-def test_preferences_rank_good_above_bad(docs, none):
+def _measured(spark, x, labels):
+    return spark.createDataFrame(list(zip(x.tolist(), map(int, labels))), "features array<double>, label int").repartition(3)
+
+
+def test_preferences_rank_good_above_bad(spark, docs, none):
     good, bad = ["Some calm words in a row. And more of them."] * 20, ["BUY!! NOW!! BUY!! NOW!!"] * 10
     x = np.array([quality.text_features(t) for t in good + bad])
-    model = quality.fit_preferences(x, np.array([1] * 20 + [0] * 10), pairs=1_000)
+    model = quality.fit_preferences(_measured(spark, x, [1] * 20 + [0] * 10))
     assert model.score(x)[:20].min() >= 0.5 > model.score(x)[20:].max()
     scores = [r["score"] for r in quality.score_quality(docs, model).collect()]
     assert len(scores) == docs.count() and 0 <= min(scores) <= max(scores) <= 1
     assert quality.score_quality(none, model).count() == 0
 
 
+def test_preferences_weigh_every_pair(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, len(quality.FEATURES)))
+    labels = x[:, 0] + x[:, 1] / 2 + rng.normal(size=300) > 0.5
+    model = quality.fit_preferences(_measured(spark, x, labels))
+    z = model.scaled(x)
+    difference = (z[labels][:, None] - z[~labels][None]).reshape(-1, x.shape[1])
+    slope = -(1 / (1 + np.exp(difference @ model.weights))) @ difference / len(difference) + 1e-4 * model.weights
+    assert np.abs(slope).max() < 1e-3  # no better weights for all pairs together
+    assert (model.score(x) < 0.5).sum() == (~labels).sum()
+
+
+def test_quality_is_learned_from_all_labelled_documents(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "fit_preferences", lambda rows: seen.append(rows.groupBy("label").count().collect()))
+    docs = spark.range(12_000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    quality.train_quality(docs.union(docs.limit(5)), docs.selectExpr("doc_id", "cast(doc_id % 3 > 0 as int) as quality"))
+    assert sorted(map(tuple, seen[0])) == [(0, 4_000), (1, 8_000)]
+
+
 def test_languages_are_learned_from_documents_with_any_columns(spark):
     rows = [(i, "the cat and the dog" if i % 2 else "der Hund und die Katze", "en" if i % 2 else "de", 0) for i in range(20)]
     docs = spark.createDataFrame([*rows, (None, "x", "en", 0), (20, None, "en", 0), (21, "x", None, 0)],
