@@ -3,7 +3,7 @@
 ``STAGES`` lists the steps in order. Each takes (spark, docs, sf_dir), where
 ``docs`` is the table that the step before it kept and ``sf_dir`` the folder
 with the other tables, and returns the documents it keeps; the last returns
-their token ids.
+their token ids and the text that those decode to.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encodes what is left: ``doc_id``, ``n_tokens`` and packed ``token_ids``."""
-    return encode_documents(docs, default_tokenizer(), decode=False)
+    """Encodes what is left and decodes it again: ``doc_id``, ``n_tokens``, packed ``token_ids`` and ``decoded``."""
+    return encode_documents(docs, default_tokenizer())
 
 
 STAGES = [

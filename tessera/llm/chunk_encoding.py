@@ -209,10 +209,10 @@ def encoded_batches(batches: Iterable[pa.RecordBatch], tokenizer_path: str
                 start, size = i, 0
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``token_ids`` (packed
-    little-endian unsigned 32-bit integers) and, if ``decode``, ``decoded`` (the
-    tokenizer's text for those ids).
+    little-endian unsigned 32-bit integers) and ``decoded`` (the tokenizer's text
+    for those ids).
 
     A NULL text counts as empty; an empty text has no tokens. Repeated rows give
     repeated results. Only ``doc_id`` and ``text`` are read, so other columns may
@@ -220,11 +220,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = True)
     """
     def encode(batches):
         for doc_ids, ids in encoded_batches(batches, tokenizer_path):
-            columns = {"doc_id": doc_ids, "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
-                       "token_ids": pa.array(ids, pa.binary())}
-            if decode:
-                columns["decoded"] = pa.array(encoder_for(tokenizer_path).decode(ids), pa.string())
-            yield pa.RecordBatch.from_pydict(columns)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": doc_ids, "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
+                "token_ids": pa.array(ids, pa.binary()),
+                "decoded": pa.array(encoder_for(tokenizer_path).decode(ids), pa.string())})
 
     return (docs.selectExpr("cast(doc_id as bigint) as doc_id", "coalesce(text, '') as text")
-            .mapInArrow(encode, "doc_id long, n_tokens long, token_ids binary" + ", decoded string" * decode))
+            .mapInArrow(encode, "doc_id long, n_tokens long, token_ids binary, decoded string"))

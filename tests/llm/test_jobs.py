@@ -107,3 +107,8 @@ def test_the_preparation_keeps_clean_documents_only(spark, folder):
     toxic = {i for i in range(400) if i % 5 == 0}
     assert not kept & (toxic | {400, 401, 402, 403, 404})  # no letter, a copy, a benchmark passage
     assert len(kept) > 0.9 * (400 - len(toxic)) and all(len(r["token_ids"]) == 4 * r["n_tokens"] > 0 for r in rows)
+    tokenizer, texts = Tokenizer.from_file(TOKENIZER), {i: t for i, t, *_ in _documents()}
+    for row in rows:
+        ids = tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids
+        assert row["token_ids"] == struct.pack(f"<{len(ids)}I", *ids)
+        assert row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
