@@ -26,6 +26,14 @@ def test_vacant_stretches_equal_sql(spark, folder):
     assert_same_rows(rental_advice.run_vacant_stretches(spark, folder), con, rental_advice.VACANT_STRETCHES_SQL)
 
 
+def test_nights_are_dealt_out_before_they_are_summed_up(spark, data_root, capsys):
+    # A task that reads a large file can't hold all of its nights.
+    rental_advice.run_vacant_stretches(spark, table_folders(data_root)[0]).explain()
+    summed, _, read = capsys.readouterr().out.partition("REPARTITION_BY_COL")
+    assert "SortAggregate(key=[listing_id" in summed  # which can go to disk
+    assert "FileScan" in read and "Aggregate" not in read.split("FileScan")[0]
+
+
 def test_amenities_equal_plain_means(spark, folder):
     newest, lists = {}, collections.defaultdict(lambda: None)
     rows = read_raw(spark, folder, "listings").select("id", "last_scraped", "amenities").collect()
