@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.chunk_encoding import encoded_batches
+from tessera.llm.word_encoding import encoded_columns
 
 ORC_OPTIONS = {
     "orc.create.index": "true",
@@ -33,17 +33,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     ``end_id`` closes every document, also an empty one (NULL texts count as
     empty). Repeated rows are all written; other columns are not read.
     """
-    end = end_id.to_bytes(4, "little")
-
     def encode(batches):
-        for doc_ids, ids in encoded_batches(batches, tokenizer_path):
-            lengths = np.array([len(i) // 4 + 1 for i in ids], "int32")
-            offsets = np.concatenate([[0], lengths.cumsum()]).astype("int32")
-            data = b"".join(part for i in ids for part in (i, end))
-            tokens = pa.ListArray.from_arrays(
-                pa.array(offsets), pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(data)]))
-            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(lengths), tokens],
-                                             ["doc_id", "n_tokens", "tokens"])
+        for doc_ids, ids, lengths in encoded_columns(batches, tokenizer_path):
+            offsets = np.concatenate([[0], (lengths + 1).cumsum()]).astype("int32")
+            tokens = np.insert(ids, lengths.cumsum(), end_id)
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.array(lengths + 1, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens, pa.int32()))],
+                ["doc_id", "n_tokens", "tokens"])
 
     (docs.selectExpr("cast(doc_id as bigint) as doc_id", "coalesce(text, '') as text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import (chunk_encoding, decontamination, language, near_duplicates, quality, sharding, token_files,
-                         toxicity, vector_search, web_archives)
+                         toxicity, vector_search, web_archives, word_encoding)
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id bigint, text string, lang string, score string, component_id int"  # the last two names clash
@@ -63,6 +63,21 @@ def test_encoding_round_trip(docs, none):
     assert chunk_encoding.encode_documents(none, TOKENIZER).count() == 0
 
 
+def test_words_are_encoded_once_and_give_the_tokenizers_ids():
+    # Made-up texts: accents apart from their letters, marks in runs, white space of all kinds, special tokens.
+    odd = ["", " ", "J\u030c \u01f0 e\u0301t\u00e9 \u0130 \u03a3\u03a3 stra\u00dfe", "a.., b?! it's 'tis $$$ x|y |", "a\tb\x0bc\x0cd\r\ne\u00a0f\x1cg",
+           "A<|endoftext|>B <|ENDOFTEXT|> <|startoftext|>", "\u4f60\u597d \U0001f600, n0 12,5 \u0301a", "The end. the END, end"]
+    texts = [*odd, *(t or "" for t in _texts())]
+    want = [e.ids for e in Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)]
+    for max_words in (5, 600_000):
+        encoder = word_encoding.WordEncoder(TOKENIZER, max_words)
+        for step in (1, -1):
+            ids, lengths = encoder.encode(pa.array(texts[::step]))
+            assert [i.tolist() for i in np.split(ids, lengths.cumsum())[:-1]] == want[::step]
+    encoder._learn = None  # all words are known by now
+    encoder.encode(pa.array(texts))
+
+
 def test_token_files_hold_every_document_in_order(spark, docs, none):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tokens"
     token_files.write_token_files(docs, path, TOKENIZER, 2)
