@@ -98,7 +98,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     Each round ties the larger neighbours of every node to its smallest one,
     then the smaller neighbours likewise, which halves the distances to the
-    component's smallest node. Rounds are written to the shared folder.
+    component's smallest node. Rounds are written to the shared folder. Links
+    grow with the documents, so the joins sort and merge, never broadcast.
     """
     def content(pairs):  # equal for equal sets of pairs
         mixed = F.xxhash64("node", "to")
@@ -109,10 +110,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     while True:
         both = pairs.union(pairs.select(F.col("to").alias("node"), F.col("node").alias("to")))
         least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least"))
-        large = (both.join(least, "node").where(F.col("to") > F.col("node"))
+        large = (both.hint("merge").join(least, "node").where(F.col("to") > F.col("node"))
                  .select(F.col("to").alias("node"), F.col("least").alias("to")).distinct())
         least = large.groupBy("node").agg(F.min("to").alias("least"))
-        small = large.join(least, "node")
+        small = large.hint("merge").join(least, "node")
         pairs = stored(small.select(
             F.when(F.col("to") == F.col("least"), F.col("node")).otherwise(F.col("to")).alias("node"),
             F.col("least").alias("to")).distinct(), "links")
@@ -137,7 +138,7 @@ def _grouped_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     classes = stored(least.select(
         "fingerprint", _first_id(F.col("least_id"), F.col("fingerprint")).alias("first_id")), "classes")
     reached = smallest_reachable(near_links(classes, max_bits))
-    return classes.join(reached, F.col("first_id") == F.col("node"), "left").select(
+    return classes.hint("merge").join(reached, F.col("first_id") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "first_id").alias("component"))
 
 
@@ -152,7 +153,8 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3, max_bits:
     prints = stored(document_fingerprints(docs, words_per_shingle), "fingerprints")
     groups = _grouped_fingerprints(prints, max_bits).select(
         F.col("fingerprint").alias("class_bits"), F.col("component.doc_id").alias("component_id"))
-    return (prints.join(stored(groups, "groups"), F.col("fingerprint") == F.col("class_bits"), "left")
+    # There is a group row for every distinct text, too many to broadcast.
+    return (prints.hint("merge").join(stored(groups, "groups"), F.col("fingerprint") == F.col("class_bits"), "left")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
@@ -170,4 +172,5 @@ def keep_one_of_each_group(docs: DataFrame, words_per_shingle: int = 3, max_bits
             .where(F.col("first_id") == F.col("component")).select(F.col("first_id").alias("kept_id")))
     # Copies under one id, or under none, are reduced to one row before they are dealt out.
     rows = rows.select("doc", _first_id(F.col("doc_id"), F.col("fingerprint")).alias("row_id")).dropDuplicates(["row_id"])
-    return rows.join(kept, F.col("row_id") == F.col("kept_id"), "left_semi").select("doc.*")
+    # There is a kept id for almost every document, too many to broadcast.
+    return rows.hint("merge").join(kept, F.col("row_id") == F.col("kept_id"), "left_semi").select("doc.*")

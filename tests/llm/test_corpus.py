@@ -152,6 +152,24 @@ def test_links_are_joined_without_a_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_near_duplicates_are_removed_without_a_broadcast(spark, monkeypatch):
+    # Small joins may turn into broadcasts while they run, so the plans are read afterwards.
+    plans, write = [], near_duplicates.stored
+
+    def ran(df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, kind: write(ran(df), kind))
+    docs = spark.createDataFrame([(i, f"text {i // 2}") for i in range(20)], "doc_id bigint, text string")
+    assert ran(near_duplicates.keep_one_of_each_group(docs)).count() == 10
+    assert ran(near_duplicates.near_duplicate_groups(docs)).count() == 20
+    links = spark.createDataFrame([(1, 2), (2, 3), (5, 4)], "a bigint, b bigint")
+    assert sorted(map(tuple, ran(near_duplicates.smallest_reachable(links)).collect())) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_toxic_sentences_are_located(docs, none):
     # Made-up labels: texts that hold the invented insult "grobble" are toxic.
     rng = random.Random(1)
